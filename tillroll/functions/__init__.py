@@ -10,6 +10,7 @@ from tillroll.functions.money import (
     round_cents,
     sum_cents,
     sum_cents_if,
+    sum_cents_where,
 )
 from tillroll.functions.dates import purchase_day, purchase_year, month_start
 from tillroll.functions.bands import band
@@ -24,6 +25,7 @@ __all__ = [
     "round_cents",
     "sum_cents",
     "sum_cents_if",
+    "sum_cents_where",
     "purchase_day",
     "purchase_year",
     "month_start",

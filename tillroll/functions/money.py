@@ -72,3 +72,15 @@ def exact_mean_cents(c: Column | str) -> Column:
 def as_double(c: Column | str) -> Column:
     """Publish a decimal amount as a double."""
     return _col(c).cast(DoubleType())
+
+
+def sum_cents_where(cond: Column, c: Column | str) -> Column:
+    """Sum of an amount over rows where ``cond`` holds, rounded to cents.
+
+    0 when no row satisfies ``cond``; null when some do but all their
+    amounts are null.
+    """
+    amount = _col(c)
+    total = F.sum(F.when(cond, amount))
+    none = F.count(F.when(cond, F.lit(1))) == 0
+    return F.round(F.coalesce(total, F.when(none, F.lit(0).cast(MONEY))), 2)

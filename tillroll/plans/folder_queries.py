@@ -115,3 +115,88 @@ def load_transactions(spark: SparkSession, root: str) -> DataFrame:
 
 def load_returns(spark: SparkSession, root: str) -> DataFrame:
     return tables.load_returns(spark, root)
+
+
+def _analytics():
+    from tillroll.operators import analytics
+
+    return analytics
+
+
+def customer_rfm(spark: SparkSession, root: str) -> DataFrame:
+    return _analytics().customer_rfm(_fact(spark, root))
+
+
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return _analytics().cohort_retention(_fact(spark, root))
+
+
+def regional_yoy_growth(spark: SparkSession, root: str) -> DataFrame:
+    return _analytics().regional_yoy_growth(_fact(spark, root))
+
+
+def top_products_by_region(spark: SparkSession, root: str) -> DataFrame:
+    return _analytics().top_products_by_region(_fact(spark, root))
+
+
+def running_customer_spend(spark: SparkSession, root: str) -> DataFrame:
+    return _analytics().running_customer_spend(_fact(spark, root))
+
+
+def repeat_purchase_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return _analytics().repeat_purchase_gaps(_fact(spark, root))
+
+
+def sales_rollup(spark: SparkSession, root: str) -> DataFrame:
+    return _analytics().sales_rollup(_fact(spark, root))
+
+
+def monthly_sales_by_level_pivot(spark: SparkSession, root: str) -> DataFrame:
+    return _analytics().monthly_sales_by_level_pivot(_fact(spark, root))
+
+
+def product_return_rates(spark: SparkSession, root: str) -> DataFrame:
+    return _analytics().product_return_rates(_fact(spark, root))
+
+
+def promotion_effectiveness(spark: SparkSession, root: str) -> DataFrame:
+    t = tables.load_sources(spark, root)
+    return _analytics().promotion_effectiveness(pricing.priced_lines(t), t.promotions)
+
+
+def monthly_tax_by_rate(spark: SparkSession, root: str) -> DataFrame:
+    return _analytics().monthly_tax_by_rate(_fact(spark, root))
+
+
+def daily_sales_moving_average(spark: SparkSession, root: str) -> DataFrame:
+    return _analytics().daily_sales_moving_average(_fact(spark, root))
+
+
+def new_vs_returning_customers(spark: SparkSession, root: str) -> DataFrame:
+    return _analytics().new_vs_returning_customers(_fact(spark, root))
+
+
+def distinct_customers_by_region_year(spark: SparkSession, root: str) -> DataFrame:
+    return _analytics().distinct_customers_by_region_year(_fact(spark, root))
+
+
+def membership_mix_by_region(spark: SparkSession, root: str) -> DataFrame:
+    return _analytics().membership_mix_by_region(tables.load_customers(spark, root))
+
+
+def approx_distinct_customers(spark: SparkSession, root: str) -> DataFrame:
+    from tillroll.operators import approx
+
+    return approx.approx_distinct_customers(_fact(spark, root))
+
+
+def approx_basket_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    from tillroll.operators import approx
+
+    return approx.approx_basket_value_quantiles(_fact(spark, root))
+
+
+def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
+    from tillroll.operators import approx
+
+    return approx.approx_top_products(_fact(spark, root))
