@@ -22,8 +22,10 @@ def _col(c: Column | str) -> Column:
 
 def purchase_day(c: Column | str = "date") -> Column:
     """The calendar day a date string names, or null."""
+    # The pattern already fixes the yyyy-MM-dd layout, so the plain cast
+    # (Spark's fast date parser) only has to reject days such as 02-30.
     head = F.regexp_extract(_col(c), _DAY_PATTERN, 1)
-    return F.try_to_date(F.nullif(head, F.lit("")), "yyyy-MM-dd")
+    return F.nullif(head, F.lit("")).try_cast("date")
 
 
 def purchase_year(c: Column | str = "date") -> Column:

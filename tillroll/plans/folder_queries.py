@@ -200,3 +200,10 @@ def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
     from tillroll.operators import approx
 
     return approx.approx_top_products(_fact(spark, root))
+
+
+def run_all_reports(spark: SparkSession, root: str) -> DataFrame:
+    """The whole job, publishing under a fresh folder of the checkpoint root."""
+    from tillroll.plans import job, storage
+
+    return job.run_all_reports(spark, root, storage.scratch_path(spark, "reports"))

@@ -76,15 +76,31 @@ def scan_json(spark: SparkSession, path: str, schema: StructType, **options: str
     return drop_incomplete_rows(scan_declared(spark, path, schema, fmt="json", **options))
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster's cores when it yields fewer splits.
+
+    A table landed as one unsplittable file is read by one task; every
+    step after it would then run in that task.  Large inputs of many files
+    already have more splits than cores and are left as they are, so this
+    never adds a shuffle at scale.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def _schemas(spark: SparkSession, root: str, schemas: dict[str, StructType] | None):
     if schemas is not None:
         return schemas
     return read_declared_schemas(spark.read.parquet(table_path(root, SCHEMA_TABLE)))
 
 
-def _load(spark, root, name, schemas, fmt) -> DataFrame:
+def _load(spark, root, name, schemas, fmt, spread: bool = False) -> DataFrame:
     schema = _schemas(spark, root, schemas)[name]
     df = scan_declared(spark, table_path(root, name, fmt), schema, fmt=fmt)
+    if spread:
+        df = spread_small_scan(df)
     return drop_incomplete_rows(df, [f.name for f in schema.fields])
 
 
@@ -130,7 +146,7 @@ def load_transactions(
     spark: SparkSession, root: str, schemas: dict[str, StructType] | None = None, fmt: str = "parquet"
 ) -> DataFrame:
     """Complete basket rows with their purchase ``year``."""
-    return transaction_year(_load(spark, root, "transactions", schemas, fmt))
+    return transaction_year(_load(spark, root, "transactions", schemas, fmt, spread=True))
 
 
 def load_returns(
