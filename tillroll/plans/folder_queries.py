@@ -207,3 +207,93 @@ def run_all_reports(spark: SparkSession, root: str) -> DataFrame:
     from tillroll.plans import job, storage
 
     return job.run_all_reports(spark, root, storage.scratch_path(spark, "reports"))
+
+
+def _quality():
+    from tillroll.operators import quality
+
+    return quality
+
+
+def validate_transactions(spark: SparkSession, root: str) -> DataFrame:
+    return _quality().validate_transactions(
+        tables.read_raw(spark, root, "transactions"),
+        tables.load_customers(spark, root),
+        tables.load_products(spark, root),
+    )
+
+
+def invalid_products(spark: SparkSession, root: str) -> DataFrame:
+    return _quality().invalid_products(tables.read_raw(spark, root, "products"))
+
+
+def unmatched_line_items(spark: SparkSession, root: str) -> DataFrame:
+    return _quality().unmatched_line_items(
+        tables.load_transactions(spark, root),
+        tables.load_customers(spark, root),
+        tables.load_products(spark, root),
+    )
+
+
+def unmatched_returns(spark: SparkSession, root: str) -> DataFrame:
+    return _quality().unmatched_returns(
+        tables.load_returns(spark, root), tables.load_transactions(spark, root)
+    )
+
+
+def return_customer_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    return _quality().return_customer_mismatch(
+        tables.load_returns(spark, root), tables.load_transactions(spark, root)
+    )
+
+
+def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
+    names = ["customers", "products", "promotions", "transactions"]
+    return _quality().duplicate_keys({n: tables.read_raw(spark, root, n) for n in names})
+
+
+def dedupe_transactions(spark: SparkSession, root: str) -> DataFrame:
+    return _quality().dedupe_transactions(tables.read_raw(spark, root, "transactions"))
+
+
+def overlapping_promotions(spark: SparkSession, root: str) -> DataFrame:
+    return _quality().overlapping_promotions(tables.load_promotion_rules(spark, root))
+
+
+def nonstandard_membership_levels(spark: SparkSession, root: str) -> DataFrame:
+    return _quality().nonstandard_membership_levels(
+        tables.read_raw(spark, root, "customers"), tables.read_raw(spark, root, "promotions")
+    )
+
+
+def purchase_history_drift(spark: SparkSession, root: str) -> DataFrame:
+    return _quality().purchase_history_drift(tables.load_customers(spark, root), _fact(spark, root))
+
+
+def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
+    return _quality().late_arrival_report(tables.read_raw(spark, root, "transactions"))
+
+
+def declared_schema_columns(spark: SparkSession, root: str) -> DataFrame:
+    from tillroll.sources.schemas import declared_schema_columns as columns
+
+    return columns(tables.read_raw(spark, root, "source_schemas"))
+
+
+def _landing(spark: SparkSession, root: str):
+    from tillroll.sources.schemas import read_declared_schemas
+
+    schema = read_declared_schemas(tables.read_raw(spark, root, "source_schemas"))["transactions"]
+    return tables.read_raw(spark, root, "landing_lines"), schema
+
+
+def parse_landing_transactions(spark: SparkSession, root: str) -> DataFrame:
+    from tillroll.sources.landing import parse_landing_lines
+
+    return parse_landing_lines(*_landing(spark, root))
+
+
+def landing_rejects(spark: SparkSession, root: str) -> DataFrame:
+    from tillroll.sources.landing import landing_rejects as rejects
+
+    return rejects(*_landing(spark, root))
