@@ -169,3 +169,12 @@ def load_sources(
         transactions=load_transactions(spark, root, schemas, fmt),
         returns=load_returns(spark, root, schemas, fmt),
     )
+
+
+# Reference SQL (DuckDB dialect) for the loaders, appended to the pricing
+# module's WITH list, where the loaded tables are defined.
+LOAD_CUSTOMERS_SQL = "SELECT * FROM cust"
+LOAD_PRODUCTS_SQL = "SELECT * FROM prod"
+LOAD_PROMOTION_RULES_SQL = "SELECT * FROM rules"
+LOAD_TRANSACTIONS_SQL = "SELECT transaction_id, customer_id, date, items, year FROM tx"
+LOAD_RETURNS_SQL = "SELECT * FROM rets"
