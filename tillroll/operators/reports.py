@@ -284,3 +284,13 @@ FROM (SELECT geographic_region, year, {_money(f"SUM({_KEPT})")} AS sales,
       FROM fact GROUP BY geographic_region, year)
 ORDER BY sales DESC NULLS LAST, tax DESC NULLS LAST, geographic_region, year
 """
+
+
+def regional_performance_order(report: DataFrame) -> DataFrame:
+    """Order a stored regional report as ``regional_performance`` does."""
+    return report.orderBy(
+        F.desc("total_sales_per_geographic_region_per_year"),
+        F.desc("total_tax_per_geographic_region_per_year"),
+        "geographic_region",
+        "year",
+    )

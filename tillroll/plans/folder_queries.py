@@ -297,3 +297,64 @@ def landing_rejects(spark: SparkSession, root: str) -> DataFrame:
     from tillroll.sources.landing import landing_rejects as rejects
 
     return rejects(*_landing(spark, root))
+
+
+def _stream_source(spark: SparkSession, root: str, name: str) -> str:
+    # A landed table is a folder of files or a single file; a single file
+    # is streamed through a pattern that matches exactly it.
+    from tillroll.plans import storage
+
+    path = tables.table_path(root, name)
+    fs, p = storage._fs(spark, path)
+    if fs.getFileStatus(p).isDirectory():
+        return path
+    return path[:-1] + "[" + path[-1] + "]"
+
+
+def _stream_inputs(spark: SparkSession, root: str, name: str):
+    from tillroll.sources.schemas import read_declared_schemas
+    from tillroll.streaming import jobs
+
+    schemas = read_declared_schemas(tables.read_raw(spark, root, "source_schemas"))
+    stream = jobs.read_stream(spark, _stream_source(spark, root, name), schemas[name])
+    return stream, tables.load_sources(spark, root, schemas)
+
+
+def stream_priced_line_items(spark: SparkSession, root: str) -> DataFrame:
+    from tillroll.plans import storage
+    from tillroll.streaming import jobs
+
+    work = storage.scratch_path(spark, "stream-fact")
+    stream, static = _stream_inputs(spark, root, "transactions")
+    jobs.stream_priced_line_items(stream.drop("received_at"), static, f"{work}/fact", f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/fact")
+
+
+def stream_regional_performance(spark: SparkSession, root: str) -> DataFrame:
+    from tillroll.plans import storage
+    from tillroll.streaming import jobs
+
+    work = storage.scratch_path(spark, "stream-regional")
+    stream, static = _stream_inputs(spark, root, "transactions")
+    jobs.stream_regional_performance(stream.drop("received_at"), static, f"{work}/report", f"{work}/checkpoint")
+    return reports.regional_performance_order(spark.read.parquet(f"{work}/report"))
+
+
+def stream_refunds_by_return_day(spark: SparkSession, root: str) -> DataFrame:
+    from tillroll.plans import storage
+    from tillroll.streaming import jobs
+
+    work = storage.scratch_path(spark, "stream-refunds")
+    stream, static = _stream_inputs(spark, root, "return_products")
+    jobs.stream_refunds_by_return_day(stream, static, f"{work}/report", f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/report")
+
+
+def stream_daily_sales_watermark(spark: SparkSession, root: str) -> DataFrame:
+    from tillroll.plans import storage
+    from tillroll.streaming import jobs
+
+    work = storage.scratch_path(spark, "stream-watermark")
+    stream, static = _stream_inputs(spark, root, "transactions")
+    jobs.stream_daily_sales_watermark(stream, static, f"{work}/partials", f"{work}/checkpoint")
+    return jobs.daily_sales_from_partials(spark, f"{work}/partials")
