@@ -144,9 +144,9 @@ def line_return_adjustment(lines: DataFrame) -> DataFrame:
     ).drop("return_marker")
 
 
-def priced_lines(tables: RetailTables) -> DataFrame:
-    """The fact with amounts kept as exact decimals, for further aggregation."""
-    lines = (
+def lines_before_returns(tables: RetailTables) -> DataFrame:
+    """Priced lines with discount and tax but no returns applied yet."""
+    return (
         explode_line_items(tables.transactions)
         .transform(join_customers, tables.customers)
         .transform(join_products, tables.products)
@@ -154,12 +154,41 @@ def priced_lines(tables: RetailTables) -> DataFrame:
         .transform(join_promotions, tables.promotions)
         .transform(line_discount)
         .transform(line_tax)
+    )
+
+
+def priced_lines(tables: RetailTables) -> DataFrame:
+    """The fact with amounts kept as exact decimals, for further aggregation."""
+    lines = (
+        lines_before_returns(tables)
         .transform(join_returns, tables.returns)
         .transform(line_return_adjustment)
     )
     return lines.select(*FACT_COLUMNS)
 
 
+def return_counts(returns: DataFrame) -> DataFrame:
+    """Number of return rows per (basket, product) key."""
+    return returns.groupBy(
+        "transaction_id", F.col("return_product_id").alias("product_id")
+    ).agg(F.count("*").alias("return_count"))
+
+
+def apply_return_counts(lines: DataFrame, counts: DataFrame) -> DataFrame:
+    """Apply returns given as counts per key: a line with n matching returns
+    becomes n returned copies, as joining the n return rows would."""
+    joined = lines.join(counts, ["transaction_id", "product_id"], "left").withColumn(
+        "return_count", F.coalesce("return_count", F.lit(0)).cast("long")
+    )
+    copies = F.sequence(F.lit(1), F.greatest(F.col("return_count"), F.lit(1)).cast("int"))
+    out = joined.withColumn("copy", F.explode(copies)).drop("copy")
+    returned = F.col("return_count") > 0
+    kept = F.when(returned, F.lit(0).cast(MONEY)).otherwise(F.col("total_price_after_discount_tax"))
+    return out.withColumns(
+        {"is_returned": returned, "total_price_after_discount_tax_return_check": kept}
+    )
+
+
 def publish_amounts(fact: DataFrame) -> DataFrame:
     """Cast the decimal amounts of a fact to doubles, for publication."""
     return fact.withColumns({c: as_double(c) for c in AMOUNT_COLUMNS if c in fact.columns})

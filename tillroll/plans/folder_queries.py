@@ -358,3 +358,53 @@ def stream_daily_sales_watermark(spark: SparkSession, root: str) -> DataFrame:
     stream, static = _stream_inputs(spark, root, "transactions")
     jobs.stream_daily_sales_watermark(stream, static, f"{work}/partials", f"{work}/checkpoint")
     return jobs.daily_sales_from_partials(spark, f"{work}/partials")
+
+
+def _declared(spark: SparkSession, root: str):
+    from tillroll.sources.schemas import read_declared_schemas
+
+    return read_declared_schemas(tables.read_raw(spark, root, "source_schemas"))
+
+
+def upsert_late_returns(spark: SparkSession, root: str, cutoff: str = "2024-07-01") -> DataFrame:
+    """Build the stored fact with returns landed before ``cutoff``, then merge
+    the later returns month by month, in landing order."""
+    from tillroll.plans import incremental, storage
+    from tillroll.streaming.jobs import STREAM_FACT_COLUMNS
+
+    schemas = _declared(spark, root)
+    loaded = tables.load_sources(spark, root, schemas)
+    names = [f.name for f in schemas["return_products"].fields]
+    returns = incremental.loaded_with_arrival(tables.read_raw(spark, root, "return_products"), names)
+    store = incremental.FactStore(spark, storage.scratch_path(spark, "fact-store"), buckets=16)
+    store.build(loaded, returns, cutoff)
+    for start, end in incremental.monthly_windows(returns, cutoff):
+        store.merge_returns(returns, start, end)
+    return store.read().select(*STREAM_FACT_COLUMNS).transform(pricing.publish_amounts)
+
+
+def incremental_customer_spend(spark: SparkSession, root: str, granularity: str = "month") -> DataFrame:
+    """Customer yearly spend maintained batch by batch of landing time."""
+    from tillroll.plans import incremental, storage
+
+    schemas = _declared(spark, root)
+    dims = tables.load_sources(spark, root, schemas)
+    tx_cols = [f.name for f in schemas["transactions"].fields]
+    ret_cols = [f.name for f in schemas["return_products"].fields]
+    baskets = incremental.baskets_with_year(
+        incremental.loaded_with_arrival(tables.read_raw(spark, root, "transactions"), tx_cols)
+    )
+    returns = incremental.loaded_with_arrival(tables.read_raw(spark, root, "return_products"), ret_cols)
+    work = storage.scratch_path(spark, "customer-spend")
+    return incremental.customer_spend_in_batches(spark, dims, baskets, returns, work, granularity)
+
+
+def append_landing_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Seed a basket store from the table, append the landed files once."""
+    from tillroll.plans import incremental, storage
+
+    schema = _declared(spark, root)["transactions"]
+    store = incremental.TransactionStore(spark, storage.scratch_path(spark, "basket-store"))
+    store.initialise(tables.read_raw(spark, root, "transactions"))
+    store.append(tables.read_raw(spark, root, "landing_lines"), schema)
+    return store.read()
