@@ -408,3 +408,28 @@ def append_landing_transactions(spark: SparkSession, root: str) -> DataFrame:
     store.initialise(tables.read_raw(spark, root, "transactions"))
     store.append(tables.read_raw(spark, root, "landing_lines"), schema)
     return store.read()
+
+
+def customer_segments_kmeans(spark: SparkSession, root: str) -> DataFrame:
+    from tillroll.operators import models
+
+    return models.customer_segments_kmeans(_fact(spark, root))
+
+
+def return_propensity_model(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out lines scored by the return model trained on the other lines."""
+    from tillroll.operators import models
+
+    return models.scored_returns(_fact(spark, root))
+
+
+def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    from tillroll.operators import models
+
+    return models.product_recommendations(_fact(spark, root))
+
+
+def weekly_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    from tillroll.operators import models
+
+    return models.weekly_demand_forecast(_fact(spark, root))

@@ -121,6 +121,16 @@ def resume_reports(
 
     Every report is recomputed and swapped in whole, so complete, half
     written, stale and missing folders all end as a clean run leaves them;
-    leftover staging folders of the stopped run are never read.
+    leftover staging folders of the stopped run are hidden (their names
+    start with an underscore) and never read.  Returns the rows read back
+    from each published folder.
     """
-    return run_all_reports(spark, input_root, output_root, single_file)
+    run_all_reports(spark, input_root, output_root, single_file)
+    return published_row_counts(spark, output_root)
+
+
+def published_row_counts(spark: SparkSession, output_root: str) -> DataFrame:
+    """Rows in each published report folder, as a reader sees them."""
+    root = output_root.rstrip("/")
+    counts = [(name, spark.read.text(f"{root}/{name}").count()) for name in REPORT_ORDER]
+    return spark.createDataFrame(counts, "report string, rows bigint")
