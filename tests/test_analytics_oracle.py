@@ -1,4 +1,4 @@
-"""Analyses of the fact agree with the reference SQL."""
+"""Analyses of the fact agree with the oracle SQL."""
 
 import pytest
 
@@ -28,7 +28,7 @@ NAMES = [
 
 @pytest.mark.parametrize("name", NAMES)
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_analysis_matches_reference(spark, request, folder, name):
+def test_analysis_matches_oracle(spark, request, folder, name):
     root = request.getfixturevalue(folder)
     sql = PRICED_LINES_SQL_CTE + getattr(analytics, name.upper() + "_SQL")
     assert_same_bag(getattr(q, name)(spark, root), root, sql, places=6)

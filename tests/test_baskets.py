@@ -1,4 +1,4 @@
-"""Basket queries agree with reference SQL or a brute-force count."""
+"""Basket queries agree with oracle SQL or a brute-force count."""
 
 import itertools
 from collections import Counter, defaultdict
@@ -22,7 +22,7 @@ SQL_CASES = [
 
 @pytest.mark.parametrize("name,ordered", SQL_CASES, ids=[c[0] for c in SQL_CASES])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_basket_query_matches_reference(spark, request, folder, name, ordered):
+def test_basket_query_matches_oracle(spark, request, folder, name, ordered):
     root = request.getfixturevalue(folder)
     sql = PRICED_LINES_SQL_CTE + getattr(baskets, name.upper() + "_SQL")
     assert_same_bag(getattr(q, name)(spark, root), root, sql, ordered=ordered)
@@ -32,7 +32,7 @@ def test_basket_query_matches_reference(spark, request, folder, name, ordered):
     "name", ["load_customers", "load_products", "load_promotion_rules", "load_transactions", "load_returns"]
 )
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_loader_matches_reference(spark, request, folder, name):
+def test_loader_matches_oracle(spark, request, folder, name):
     root = request.getfixturevalue(folder)
     sql = PRICED_LINES_SQL_CTE + getattr(tables, name.upper() + "_SQL")
     assert_same_bag(getattr(q, name)(spark, root), root, sql)

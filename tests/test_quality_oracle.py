@@ -1,4 +1,4 @@
-"""Data-quality checks agree with the reference SQL."""
+"""Data-quality checks agree with the oracle SQL."""
 
 import pytest
 
@@ -24,7 +24,7 @@ NAMES = [
 
 @pytest.mark.parametrize("name", NAMES)
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_check_matches_reference(spark, request, folder, name):
+def test_check_matches_oracle(spark, request, folder, name):
     root = request.getfixturevalue(folder)
     sql = PRICED_LINES_SQL_CTE + getattr(quality, name.upper() + "_SQL")
     assert_same_bag(getattr(q, name)(spark, root), root, sql)

@@ -1,4 +1,4 @@
-"""The fact and the eleven reports agree with the reference SQL."""
+"""The fact and the eleven reports agree with the oracle SQL."""
 
 import pytest
 
@@ -23,7 +23,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,sql,ordered", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_report_matches_reference(spark, request, folder, name, sql, ordered):
+def test_report_matches_oracle(spark, request, folder, name, sql, ordered):
     root = request.getfixturevalue(folder)
     sql_text = sql if name == "priced_line_items" else pricing.PRICED_LINES_SQL_CTE + sql
     assert_same_bag(getattr(q, name)(spark, root), root, sql_text, ordered=ordered)

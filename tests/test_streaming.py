@@ -44,7 +44,7 @@ GROUP BY 1
 """
 
 
-def test_stream_refunds_match_reference(spark, sf001):
+def test_stream_refunds_match_oracle(spark, sf001):
     # Lines are priced without returns: the fact SQL with an empty returns table.
     cte = pricing.PRICED_LINES_SQL_CTE.replace(
         "FROM return_products\n  WHERE", "FROM return_products\n  WHERE FALSE AND"

@@ -348,7 +348,7 @@ def membership_mix_by_region(customers: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect), each appended to the fact's WITH list
+# Oracle SQL (DuckDB dialect), each appended to the fact's WITH list
 # from the pricing module; the fact there carries ``day`` already.
 _K = "total_price_after_discount_tax_return_check"
 

@@ -209,7 +209,7 @@ def returns_view(fact: DataFrame) -> DataFrame:
     return fact
 
 
-# Reference SQL (DuckDB dialect) for the loaders and the decimal fact, over
+# Oracle SQL (DuckDB dialect) for the loaders and the decimal fact, over
 # views named after the landed tables.  Report SQL appends a final SELECT
 # to this WITH list.  Doubles are read through their shortest text form so
 # that 1.005 rounds to 1.01, as in the Spark code.

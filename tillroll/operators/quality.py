@@ -284,7 +284,7 @@ def late_arrival_report(raw: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect), appended to the fact's WITH list from the
+# Oracle SQL (DuckDB dialect), appended to the fact's WITH list from the
 # pricing module (which defines the loaded tables cust, prod, rules, tx, rets).
 _DAY_SQL = (
     "try_strptime(nullif(regexp_extract({c}, '^\\s*(\\d{{4}}-\\d{{2}}-\\d{{2}})(?:[T ].*|\\s*)$', 1),"

@@ -177,7 +177,7 @@ def regional_performance(fact: DataFrame, threshold: float = 3000.0) -> DataFram
     )
 
 
-# Reference SQL (DuckDB dialect) for each report, appended to the fact's
+# Oracle SQL (DuckDB dialect) for each report, appended to the fact's
 # WITH list from the pricing module.
 def _money(expr: str) -> str:
     return f"CAST(ROUND({expr}, 2) AS DOUBLE)"

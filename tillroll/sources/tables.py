@@ -171,7 +171,7 @@ def load_sources(
     )
 
 
-# Reference SQL (DuckDB dialect) for the loaders, appended to the pricing
+# Oracle SQL (DuckDB dialect) for the loaders, appended to the pricing
 # module's WITH list, where the loaded tables are defined.
 LOAD_CUSTOMERS_SQL = "SELECT * FROM cust"
 LOAD_PRODUCTS_SQL = "SELECT * FROM prod"
