@@ -102,6 +102,40 @@ def join_promotions(lines: DataFrame, rules: DataFrame) -> DataFrame:
     return lines.join(keyed, ["product_id", "membership_level"], "left")
 
 
+def products_with_rules(products: DataFrame, rules: DataFrame) -> DataFrame:
+    """Product rows, each carrying the (level, discount) of every promotion
+    rule for its product id.
+
+    A product is covered by few rules (promotions are a small fraction of
+    baskets and each lists a handful of products), so the list is short,
+    and attaching it to the product dimension lets lines meet their
+    promotions in the product join instead of a further shuffle of lines.
+    """
+    per_product = (
+        rules.where(F.col("applicable_products").isNotNull())
+        .groupBy(F.col("applicable_products").alias("product_id"))
+        .agg(
+            F.collect_list(
+                F.struct(F.col("membership_level").alias("level"), F.col("discount").alias("discount"))
+            ).alias("rules")
+        )
+    )
+    return products.select("product_id", *PRODUCT_COLUMNS).join(per_product, "product_id", "left")
+
+
+def join_products_and_promotions(lines: DataFrame, products: DataFrame, rules: DataFrame) -> DataFrame:
+    """``join_products`` then ``join_promotions``, in one join of the lines.
+
+    Same rows: every matching product row, then one row per rule at exactly
+    the line's membership level, or one row with no rule.
+    """
+    joined = lines.join(products_with_rules(products, rules), "product_id", "inner")
+    level = F.col("membership_level")
+    matching = F.filter(F.coalesce("rules", F.array()), lambda r: r["level"] == level)
+    out = joined.withColumn("rule", F.explode_outer(matching))
+    return out.withColumn("rule_discount", F.col("rule.discount")).drop("rules", "rule")
+
+
 def line_discount(lines: DataFrame) -> DataFrame:
     """The rule's rate (0 without one), its amount and the discounted amount."""
     gross = F.col("total_price_before_discount_tax")
@@ -145,13 +179,16 @@ def line_return_adjustment(lines: DataFrame) -> DataFrame:
 
 
 def lines_before_returns(tables: RetailTables) -> DataFrame:
-    """Priced lines with discount and tax but no returns applied yet."""
+    """Priced lines with discount and tax but no returns applied yet.
+
+    The line table is shuffled twice here (by customer, then by product,
+    where it also meets its promotions) and once more for returns.
+    """
     return (
         explode_line_items(tables.transactions)
         .transform(join_customers, tables.customers)
-        .transform(join_products, tables.products)
+        .transform(join_products_and_promotions, tables.products, tables.promotions)
         .transform(line_gross_amount)
-        .transform(join_promotions, tables.promotions)
         .transform(line_discount)
         .transform(line_tax)
     )
