@@ -15,6 +15,7 @@ the job.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,7 +80,11 @@ def report_fact(tables: RetailTables) -> DataFrame:
 
 
 def publish_reports(
-    spark: SparkSession, tables: RetailTables, output_root: str, single_file: bool = True
+    spark: SparkSession,
+    tables: RetailTables,
+    output_root: str,
+    single_file: bool = True,
+    concurrency: int = 4,
 ) -> DataFrame:
     """Publish the eleven reports of ``tables`` under ``output_root``.
 
@@ -89,13 +94,18 @@ def publish_reports(
     report_fact(tables).write.parquet(stored_path)
     try:
         fact = spark.read.parquet(stored_path)
-        counts = {}
-        for name in REPORT_ORDER:
+
+        def publish(name: str) -> int:
             if name == BASKET_REPORT:
                 df = baskets.common_product_sets(tables.transactions)
             else:
                 df = FACT_REPORTS[name](fact)
-            counts[name] = publish_json(df, output_root, name, single_file=single_file)
+            return publish_json(df, output_root, name, single_file=single_file)
+
+        # The reports are independent jobs over the stored fact; submitting
+        # a few at once keeps the cluster busy while small ones finish.
+        with ThreadPoolExecutor(max_workers=concurrency) as pool:
+            counts = dict(zip(REPORT_ORDER, pool.map(publish, REPORT_ORDER)))
     finally:
         storage.remove_own(spark, stored_path)
     return spark.createDataFrame(
