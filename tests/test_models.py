@@ -24,8 +24,9 @@ def test_return_model_is_calibrated_on_held_out_lines(spark, sf01):
     # matches the held-out return rate and the log loss stays at the base rate.
     scored = q.return_propensity_model(spark, sf01)
     fact = q.priced_line_items(spark, sf01)
-    train, _ = models.holdout(fact)
-    base = train.agg(F.avg(F.col("is_returned").cast("double"))).first()[0]
+    past, new = models.split_by_purchase_day(fact)
+    assert scored.count() == new.count()
+    base = past.agg(F.avg(F.col("is_returned").cast("double"))).first()[0]
     y = F.col("is_returned").cast("double")
     p = F.least(F.greatest(F.col("return_probability"), F.lit(1e-9)), F.lit(1 - 1e-9))
     loss = scored.agg(F.avg(-(y * F.log(p) + (1 - y) * F.log(1 - p)))).first()[0]
@@ -41,10 +42,11 @@ def test_return_model_is_calibrated_on_held_out_lines(spark, sf01):
 
 def test_recommendations_hit_held_out_baskets_more_than_chance(spark, sf01):
     fact = q.priced_line_items(spark, sf01)
-    train, test = models.holdout(fact)
+    train, test = models.split_by_purchase_day(fact, recent_days=180)
     recs = models.product_recommendations(train)
     per_customer = recs.groupBy("customer_id").agg(F.count("*").alias("n"), F.max("rank").alias("r"))
     assert per_customer.where((F.col("n") > 10) | (F.col("n") != F.col("r"))).count() == 0
+    # Products each customer bought in the held-out months.
     held = test.select("customer_id", "product_id").distinct()
     hits = held.join(recs, ["customer_id", "product_id"]).count()
     products = fact.select("product_id").distinct().count()

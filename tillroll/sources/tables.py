@@ -90,10 +90,20 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     return df
 
 
+_SCHEMA_CACHE: dict[tuple[str, int], dict[str, StructType]] = {}
+
+
 def _schemas(spark: SparkSession, root: str, schemas: dict[str, StructType] | None):
     if schemas is not None:
         return schemas
-    return read_declared_schemas(spark.read.parquet(table_path(root, SCHEMA_TABLE)))
+    path = table_path(root, SCHEMA_TABLE)
+    # Schema documents change rarely; re-read them only when the file does.
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    key = (fs.makeQualified(jpath).toString(), int(fs.getFileStatus(jpath).getModificationTime()))
+    if key not in _SCHEMA_CACHE:
+        _SCHEMA_CACHE[key] = read_declared_schemas(spark.read.parquet(path))
+    return _SCHEMA_CACHE[key]
 
 
 def _load(spark, root, name, schemas, fmt, spread: bool = False) -> DataFrame:
