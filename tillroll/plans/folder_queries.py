@@ -368,7 +368,7 @@ def _declared(spark: SparkSession, root: str):
 
 def upsert_late_returns(spark: SparkSession, root: str, cutoff: str = "2024-07-01") -> DataFrame:
     """Build the stored fact with returns landed before ``cutoff``, then merge
-    the later returns month by month, in landing order."""
+    the later returns quarter by quarter, in landing order."""
     from tillroll.plans import incremental, storage
     from tillroll.streaming.jobs import STREAM_FACT_COLUMNS
 
@@ -378,7 +378,7 @@ def upsert_late_returns(spark: SparkSession, root: str, cutoff: str = "2024-07-0
     returns = incremental.loaded_with_arrival(tables.read_raw(spark, root, "return_products"), names)
     store = incremental.FactStore(spark, storage.scratch_path(spark, "fact-store"), buckets=16)
     store.build(loaded, returns, cutoff)
-    for start, end in incremental.monthly_windows(returns, cutoff):
+    for start, end in incremental.landing_windows(returns, cutoff, "quarter"):
         store.merge_returns(returns, start, end)
     return store.read().select(*STREAM_FACT_COLUMNS).transform(pricing.publish_amounts)
 
