@@ -8,6 +8,7 @@ Each function takes a session and the folder holding the retail tables
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.operators import baskets, pricing, reports
 from tillroll.sources import tables
@@ -433,3 +434,123 @@ def weekly_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     from tillroll.operators import models
 
     return models.weekly_demand_forecast(_fact(spark, root))
+
+
+# --- the pricing job step by step -----------------------------------------------------
+# Each step is the fact built up to and including that operator, so a user
+# can inspect any stage of the chain over the whole tables.
+
+
+def _lines(spark: SparkSession, root: str):
+    t = tables.load_sources(spark, root)
+    return t, pricing.explode_line_items(t.transactions)
+
+
+def drop_incomplete_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Basket rows with every declared column set (NaN counts as unset)."""
+    schema = _declared(spark, root)["transactions"]
+    raw = tables.scan_declared(spark, tables.table_path(root, "transactions"), schema)
+    return tables.drop_incomplete_rows(raw)
+
+
+def explode_promotions(spark: SparkSession, root: str) -> DataFrame:
+    return tables.load_promotion_rules(spark, root)
+
+
+def transaction_year(spark: SparkSession, root: str) -> DataFrame:
+    return tables.load_transactions(spark, root)
+
+
+def explode_line_items(spark: SparkSession, root: str) -> DataFrame:
+    return _lines(spark, root)[1]
+
+
+def join_customers(spark: SparkSession, root: str) -> DataFrame:
+    t, lines = _lines(spark, root)
+    return pricing.join_customers(lines, t.customers)
+
+
+def join_products(spark: SparkSession, root: str) -> DataFrame:
+    t, lines = _lines(spark, root)
+    return lines.transform(pricing.join_customers, t.customers).transform(pricing.join_products, t.products)
+
+
+def line_gross_amount(spark: SparkSession, root: str) -> DataFrame:
+    t, lines = _lines(spark, root)
+    out = (
+        lines.transform(pricing.join_customers, t.customers)
+        .transform(pricing.join_products, t.products)
+        .transform(pricing.line_gross_amount)
+    )
+    return pricing.publish_amounts(out)
+
+
+def join_promotions(spark: SparkSession, root: str) -> DataFrame:
+    t, lines = _lines(spark, root)
+    out = (
+        lines.transform(pricing.join_customers, t.customers)
+        .transform(pricing.join_products, t.products)
+        .transform(pricing.line_gross_amount)
+        .transform(pricing.join_promotions, t.promotions)
+    )
+    return pricing.publish_amounts(out)
+
+
+def line_discount(spark: SparkSession, root: str) -> DataFrame:
+    t, lines = _lines(spark, root)
+    out = (
+        lines.transform(pricing.join_customers, t.customers)
+        .transform(pricing.join_products_and_promotions, t.products, t.promotions)
+        .transform(pricing.line_gross_amount)
+        .transform(pricing.line_discount)
+    )
+    return pricing.publish_amounts(out)
+
+
+def line_tax(spark: SparkSession, root: str) -> DataFrame:
+    return pricing.publish_amounts(pricing.lines_before_returns(tables.load_sources(spark, root)))
+
+
+def join_returns(spark: SparkSession, root: str) -> DataFrame:
+    t = tables.load_sources(spark, root)
+    return pricing.publish_amounts(pricing.join_returns(pricing.lines_before_returns(t), t.returns))
+
+
+def line_return_adjustment(spark: SparkSession, root: str) -> DataFrame:
+    return priced_line_items(spark, root)
+
+
+def discount_view(spark: SparkSession, root: str) -> DataFrame:
+    return pricing.discount_view(priced_line_items(spark, root))
+
+
+def returns_view(spark: SparkSession, root: str) -> DataFrame:
+    return pricing.returns_view(priced_line_items(spark, root))
+
+
+def load_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Rows kept by each of the five loaders."""
+    t = tables.load_sources(spark, root)
+    parts = [
+        ("customers", t.customers),
+        ("products", t.products),
+        ("promotions", t.promotions),
+        ("transactions", t.transactions),
+        ("return_products", t.returns),
+    ]
+    out = None
+    for name, df in parts:
+        counted = df.agg(F.count("*").alias("rows")).select(F.lit(name).alias("table_name"), "rows")
+        out = counted if out is None else out.unionByName(counted)
+    return out
+
+
+def sink_json(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the per-basket sales report as JSON Lines and read it back."""
+    from tillroll.plans import storage
+    from tillroll.sinks.json_sink import publish_json, read_published
+
+    report = reports.sales_by_transaction(_fact(spark, root))
+    out = storage.scratch_path(spark, "sink-json")
+    publish_json(report, out, "sales_agg_by_transactions_df")
+    return read_published(spark, out, "sales_agg_by_transactions_df", report.schema)
