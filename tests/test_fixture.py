@@ -191,3 +191,12 @@ def test_repartitioning_changes_no_report(spark, sf001):
     a = reports.regional_performance(pricing.priced_lines(t)).collect()
     b = reports.regional_performance(pricing.priced_lines(shuffled)).collect()
     assert a == b
+
+
+def test_both_promotion_plans_price_alike(spark, odd):
+    from tillroll.sources.tables import load_sources
+
+    t = load_sources(spark, odd)
+    a = pricing.publish_amounts(pricing.priced_lines(t, broadcast_rules=True))
+    b = pricing.publish_amounts(pricing.priced_lines(t, broadcast_rules=False))
+    assert as_bag(a.collect()) == as_bag(b.collect())

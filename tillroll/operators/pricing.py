@@ -178,7 +178,35 @@ def line_return_adjustment(lines: DataFrame) -> DataFrame:
     ).drop("return_marker")
 
 
-def lines_before_returns(tables: RetailTables) -> DataFrame:
+# Promotion rules are broadcast to the lines when there are at most this
+# many; about 60 bytes a rule keeps the broadcast near 30 MB.
+MAX_BROADCAST_RULES = 500_000
+
+
+def rules_fit_broadcast(rules: DataFrame, max_rows: int = MAX_BROADCAST_RULES) -> bool:
+    """Whether the rules are few enough to broadcast.  The count stops after
+    ``max_rows + 1`` rows, so the check stays cheap on a large table."""
+    return rules.limit(max_rows + 1).count() <= max_rows
+
+
+def join_products_then_promotions(
+    lines: DataFrame, products: DataFrame, rules: DataFrame, broadcast_rules: bool | None = None
+) -> DataFrame:
+    """Add products, then promotions, choosing the plan by the rules' size.
+
+    Few rules (checked by count): the product join, then a broadcast join
+    of the rules, which moves no lines.  Many rules: the rules ride on the
+    product rows (``join_products_and_promotions``), so the lines are still
+    shuffled only once for both.
+    """
+    if broadcast_rules is None:
+        broadcast_rules = rules_fit_broadcast(rules)
+    if broadcast_rules:
+        return join_promotions(join_products(lines, products), F.broadcast(rules))
+    return join_products_and_promotions(lines, products, rules)
+
+
+def lines_before_returns(tables: RetailTables, broadcast_rules: bool | None = None) -> DataFrame:
     """Priced lines with discount and tax but no returns applied yet.
 
     The line table is shuffled twice here (by customer, then by product,
@@ -187,17 +215,21 @@ def lines_before_returns(tables: RetailTables) -> DataFrame:
     return (
         explode_line_items(tables.transactions)
         .transform(join_customers, tables.customers)
-        .transform(join_products_and_promotions, tables.products, tables.promotions)
+        .transform(join_products_then_promotions, tables.products, tables.promotions, broadcast_rules)
         .transform(line_gross_amount)
         .transform(line_discount)
         .transform(line_tax)
     )
 
 
-def priced_lines(tables: RetailTables) -> DataFrame:
-    """The fact with amounts kept as exact decimals, for further aggregation."""
+def priced_lines(tables: RetailTables, broadcast_rules: bool | None = None) -> DataFrame:
+    """The fact with amounts kept as exact decimals, for further aggregation.
+
+    ``broadcast_rules`` forces the promotion plan; by default it is chosen
+    from the number of rules.
+    """
     lines = (
-        lines_before_returns(tables)
+        lines_before_returns(tables, broadcast_rules)
         .transform(join_returns, tables.returns)
         .transform(line_return_adjustment)
     )
