@@ -5,6 +5,11 @@ broadcasts a join side only when the side it measured is below the
 broadcast threshold, splits skewed partitions (the store's guest account
 holds about a tenth of all baskets, forty products about a third of all
 lines) and merges small shuffle partitions.  Timestamps are read in UTC.
+
+On a large cluster, set ``spark.sql.shuffle.partitions`` to roughly the
+shuffled bytes divided by 128 MB (adaptive execution merges partitions
+that turn out small) and ``spark.checkpoint.dir`` to a folder every
+executor can reach.
 """
 
 from __future__ import annotations
@@ -18,6 +23,8 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Iterative jobs checkpoint every round; drop the files once unreferenced.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
