@@ -236,33 +236,45 @@ def nonstandard_membership_levels(customers: DataFrame, promotions: DataFrame) -
 def purchase_history_drift(customers: DataFrame, fact: DataFrame) -> DataFrame:
     """Customers whose recorded purchase history differs from what they bought.
 
-    Set differences are taken with anti-joins on (customer, product) before
-    anything is collected, so only the differing products are gathered.
+    Recorded and bought (customer, product) pairs, plus one marker row per
+    loaded customer, are tagged and reduced in one aggregation per pair and
+    one per customer, so only the differing products are ever gathered.
     """
-    recorded = (
-        customers.select("customer_id", F.explode("purchase_history").alias("product_id"))
-        .where(F.col("product_id").isNotNull())
-        .distinct()
+    marks = customers.select(
+        "customer_id",
+        F.lit(None).cast("string").alias("product_id"),
+        F.lit(0).alias("r"),
+        F.lit(0).alias("b"),
+        F.lit(1).alias("k"),
     )
-    ids = customers.select("customer_id").distinct()
-    bought = fact.select("customer_id", "product_id").distinct().join(ids, "customer_id", "left_semi")
-    missing = (
-        bought.join(recorded, ["customer_id", "product_id"], "left_anti")
-        .groupBy("customer_id")
-        .agg(F.array_sort(F.collect_list("product_id")).alias("missing_from_history"))
+    recorded = customers.select(
+        "customer_id", F.explode("purchase_history").alias("product_id")
+    ).where(F.col("product_id").isNotNull()).select(
+        "customer_id", "product_id", F.lit(1).alias("r"), F.lit(0).alias("b"), F.lit(0).alias("k")
     )
-    never = (
-        recorded.join(bought, ["customer_id", "product_id"], "left_anti")
-        .groupBy("customer_id")
-        .agg(F.array_sort(F.collect_list("product_id")).alias("never_bought"))
+    bought = fact.select(
+        "customer_id", "product_id", F.lit(0).alias("r"), F.lit(1).alias("b"), F.lit(0).alias("k")
     )
-    both = missing.join(never, "customer_id", "full")
-    empty = F.array().cast("array<string>")
-    return both.select(
-        "customer_id",
-        F.coalesce("missing_from_history", empty).alias("missing_from_history"),
-        F.coalesce("never_bought", empty).alias("never_bought"),
+    pairs = (
+        marks.unionByName(recorded)
+        .unionByName(bought)
+        .groupBy("customer_id", "product_id")
+        .agg(F.max("r").alias("r"), F.max("b").alias("b"), F.max("k").alias("k"))
+    )
+    product = F.col("product_id")
+    per_customer = pairs.groupBy("customer_id").agg(
+        F.max("k").alias("known"),
+        F.array_sort(
+            F.collect_list(F.when((F.col("b") == 1) & (F.col("r") == 0) & product.isNotNull(), product))
+        ).alias("missing_from_history"),
+        F.array_sort(
+            F.collect_list(F.when((F.col("r") == 1) & (F.col("b") == 0) & product.isNotNull(), product))
+        ).alias("never_bought"),
     )
+    return per_customer.where(
+        (F.col("known") == 1)
+        & ((F.size("missing_from_history") > 0) | (F.size("never_bought") > 0))
+    ).select("customer_id", "missing_from_history", "never_bought")
 
 
 def utc_day(ts: Column | str) -> Column:
