@@ -19,6 +19,7 @@ NAMES = [
     "nonstandard_membership_levels",
     "purchase_history_drift",
     "late_arrival_report",
+    "refund_lag_by_month",
 ]
 
 

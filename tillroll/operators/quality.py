@@ -457,3 +457,48 @@ SELECT landing_day, count(*) AS rows,
        CAST(max(date_diff('day', day, landing_day)) AS INTEGER) AS max_lateness_days
 FROM r GROUP BY 1
 """
+
+
+def refund_lag_by_month(returns: DataFrame, transactions: DataFrame) -> DataFrame:
+    """How long after purchase returns land, per UTC landing month.
+
+    ``returns`` are loaded return rows with ``received_at``; a return is
+    matched when its basket id has a loaded row with a valid purchase day
+    (the earliest such day counts).  returns = return rows landing that
+    month; matched_returns = those matched; avg_lag_days and max_lag_days =
+    landing day minus purchase day over matched returns (null if none).
+    """
+    first_day = (
+        transactions.select("transaction_id", purchase_day("date").alias("day"))
+        .where(F.col("day").isNotNull())
+        .groupBy("transaction_id")
+        .agg(F.min("day").alias("purchase_day"))
+    )
+    landed = returns.select(
+        "transaction_id", utc_day("received_at").alias("landing_day")
+    ).join(first_day, "transaction_id", "left")
+    lag = F.datediff("landing_day", "purchase_day")
+    return landed.groupBy(F.trunc("landing_day", "month").alias("month")).agg(
+        F.count("*").alias("returns"),
+        F.count("purchase_day").alias("matched_returns"),
+        F.avg(lag).alias("avg_lag_days"),
+        F.max(lag).cast("int").alias("max_lag_days"),
+    )
+
+
+REFUND_LAG_BY_MONTH_SQL = """
+, first_day AS (
+  SELECT transaction_id, min(""" + _DAY_SQL.format(c="date") + """) AS purchase_day
+  FROM tx WHERE """ + _DAY_SQL.format(c="date") + """ IS NOT NULL GROUP BY 1),
+landed AS (
+  SELECT r.transaction_id, CAST(r.received_at AT TIME ZONE 'UTC' AS DATE) AS landing_day
+  FROM return_products r
+  WHERE r.transaction_id IS NOT NULL AND r.customer_id IS NOT NULL
+    AND r.return_product_id IS NOT NULL)
+SELECT date_trunc('month', l.landing_day)::DATE AS month, count(*) AS returns,
+       count(f.purchase_day) AS matched_returns,
+       avg(date_diff('day', f.purchase_day, l.landing_day)) AS avg_lag_days,
+       CAST(max(date_diff('day', f.purchase_day, l.landing_day)) AS INTEGER) AS max_lag_days
+FROM landed l LEFT JOIN first_day f USING (transaction_id)
+GROUP BY 1
+"""

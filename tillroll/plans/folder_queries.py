@@ -554,3 +554,12 @@ def sink_json(spark: SparkSession, root: str) -> DataFrame:
     out = storage.scratch_path(spark, "sink-json")
     publish_json(report, out, "sales_agg_by_transactions_df")
     return read_published(spark, out, "sales_agg_by_transactions_df", report.schema)
+
+
+def refund_lag_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Days from purchase to a return's landing, per landing month."""
+    from tillroll.plans import incremental
+
+    names = [f.name for f in _declared(spark, root)["return_products"].fields]
+    returns = incremental.loaded_with_arrival(tables.read_raw(spark, root, "return_products"), names)
+    return _quality().refund_lag_by_month(returns, tables.load_transactions(spark, root))
