@@ -76,3 +76,14 @@ def test_landing_append_takes_each_file_once(spark, sf001, scratch_dir):
     assert as_bag(store.spark.read.parquet(store.store).collect()) == as_bag(want.collect())
     taken = spark.read.parquet(store.taken)
     assert taken.count() == taken.distinct().count() == lines.select("file_name").distinct().count()
+
+
+def test_upsert_does_not_depend_on_the_session_time_zone(spark, sf001):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+    try:
+        got = q.upsert_late_returns(spark, sf001).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    want = q.priced_line_items(spark, sf001).select(*STREAM_FACT_COLUMNS).collect()
+    assert as_bag(got) == as_bag(want)

@@ -8,19 +8,29 @@ a machine-local folder: on a cluster that would lose data with the node.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of this session; fails when none is set."""
-    root = spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder of this session.
+
+    Taken from ``spark.checkpoint.dir``.  When it is unset and Spark runs in
+    local mode (one machine, so a local folder is shared by every task), a
+    fresh temporary folder is used; on a cluster an unset folder fails the
+    job instead.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir()
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+        root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+        if not root and sc.master.startswith("local"):
+            root = tempfile.mkdtemp(prefix="tillroll-checkpoints-")
         if root:
-            spark.sparkContext.setCheckpointDir(root)
-            root = spark.sparkContext.getCheckpointDir()
+            sc.setCheckpointDir(root)
+            root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     return root.rstrip("/")
