@@ -84,8 +84,13 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     already have more splits than cores and are left as they are, so this
     never adds a shuffle at scale.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
+    try:
+        parallelism = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return df
+    if splits < parallelism:
         return df.repartition(parallelism)
     return df
 
