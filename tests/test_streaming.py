@@ -29,27 +29,9 @@ def test_stream_regional_report_equals_batch_report(spark, odd):
     assert as_bag(got) == as_bag(want)
 
 
-REFUNDS_SQL = """
-, line_sums AS (SELECT transaction_id, product_id, SUM(total_price_after_discount_tax) AS refund
-            FROM fact GROUP BY 1, 2),
-r AS (SELECT transaction_id, return_product_id, received_at FROM return_products
-      WHERE transaction_id IS NOT NULL AND customer_id IS NOT NULL
-        AND return_product_id IS NOT NULL)
-SELECT CAST(r.received_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS returns,
-       count(l.transaction_id) AS matched_returns,
-       CAST(coalesce(ROUND(SUM(l.refund), 2), 0) AS DOUBLE) AS refund_amount
-FROM r LEFT JOIN line_sums l
-  ON l.transaction_id = r.transaction_id AND l.product_id = r.return_product_id
-GROUP BY 1
-"""
-
-
 def test_stream_refunds_match_oracle(spark, sf001):
-    # Lines are priced without returns: the fact SQL with an empty returns table.
-    cte = pricing.PRICED_LINES_SQL_CTE.replace(
-        "FROM return_products\n  WHERE", "FROM return_products\n  WHERE FALSE AND"
-    )
-    assert_same_bag(q.stream_refunds_by_return_day(spark, sf001), sf001, cte + REFUNDS_SQL)
+    sql = pricing.PRICED_LINES_SQL_CTE + jobs.STREAM_REFUNDS_BY_RETURN_DAY_SQL
+    assert_same_bag(q.stream_refunds_by_return_day(spark, sf001), sf001, sql)
 
 
 def _watermark_brute_force(spark, root):

@@ -131,15 +131,13 @@ def stream_refunds_by_return_day(
         F.count("*").alias("returns"),
         F.count(F.when(found, 1)).alias("matched_returns"),
         F.sum(F.when(found, F.col("refund"))).alias("refund"),
-        F.count(F.when(found, 1)).alias("n_found"),
     )
+    # No refund to add up (no match, or only lines without an amount) is 0.
     result = daily.select(
         "day",
         "returns",
         "matched_returns",
-        F.coalesce(F.round("refund", 2), F.when(F.col("n_found") == 0, F.lit(0).cast(MONEY)))
-        .cast("double")
-        .alias("refund_amount"),
+        F.coalesce(F.round("refund", 2), F.lit(0).cast(MONEY)).cast("double").alias("refund_amount"),
     )
     _rewrite_each_batch(result, output, checkpoint)
 
@@ -246,3 +244,30 @@ def daily_sales_from_partials(spark: SparkSession, output: str) -> DataFrame:
         F.round("kept_sum", 2).cast("double").alias("kept_sales"),
         F.col("dropped_rows").cast("long").alias("dropped_rows"),
     )
+
+
+# Oracle SQL (DuckDB dialect) for the streaming jobs' end states, appended
+# to the fact's WITH list from the pricing module (``totalled`` holds the
+# lines priced before returns, ``fact`` the full fact).
+STREAM_PRICED_LINE_ITEMS_SQL = """
+SELECT transaction_id, customer_id, product_id, quantity,
+       CAST(total_price_after_discount_tax AS DOUBLE) AS total_price_after_discount_tax,
+       is_returned,
+       CAST(total_price_after_discount_tax_return_check AS DOUBLE)
+         AS total_price_after_discount_tax_return_check
+FROM fact
+"""
+
+STREAM_REFUNDS_BY_RETURN_DAY_SQL = """
+, line_sums AS (SELECT transaction_id, product_id, SUM(total) AS refund
+                FROM totalled GROUP BY 1, 2),
+landed AS (SELECT transaction_id, return_product_id, received_at FROM return_products
+           WHERE transaction_id IS NOT NULL AND customer_id IS NOT NULL
+             AND return_product_id IS NOT NULL)
+SELECT CAST(r.received_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS returns,
+       count(l.transaction_id) AS matched_returns,
+       CAST(coalesce(ROUND(SUM(l.refund), 2), 0) AS DOUBLE) AS refund_amount
+FROM landed r LEFT JOIN line_sums l
+  ON l.transaction_id = r.transaction_id AND l.product_id = r.return_product_id
+GROUP BY 1
+"""
