@@ -95,3 +95,40 @@ def test_stream_watermark_is_the_same_over_many_batches_and_a_restart(spark, sf0
     got = {r.day: (r.kept_sales, r.dropped_rows) for r in jobs.daily_sales_from_partials(spark, out).collect()}
     assert got == _watermark_brute_force(spark, sf001)
     assert spark.read.parquet(out).select("batch_id").distinct().count() == 5
+
+
+def _land_in_order(spark, root, folder, parts=4):
+    # The baskets table split into files by arrival order, as they would land.
+    raw = tables.read_raw(spark, root, "transactions")
+    ordered = raw.withColumn("slice", F.ntile(parts).over(Window.orderBy("received_at")))
+    for i in range(1, parts + 1):
+        ordered.where(F.col("slice") == i).drop("slice").coalesce(1).write.parquet(f"{folder}/part{i}")
+
+
+def test_stream_fact_restarts_without_loss_or_duplicates(spark, sf001, scratch_dir):
+    landing = os.path.join(scratch_dir, "landing")
+    _land_in_order(spark, sf001, landing)
+    schemas = read_declared_schemas(tables.read_raw(spark, sf001, "source_schemas"))
+    static = tables.load_sources(spark, sf001, schemas)
+    out, ck = os.path.join(scratch_dir, "fact"), os.path.join(scratch_dir, "ck")
+    first = jobs.read_stream(spark, f"{landing}/part[12]", schemas["transactions"], 1)
+    jobs.stream_priced_line_items(first.drop("received_at"), static, out, ck)
+    rest = jobs.read_stream(spark, f"{landing}/part*", schemas["transactions"], 1)
+    jobs.stream_priced_line_items(rest.drop("received_at"), static, out, ck)
+    jobs.stream_priced_line_items(rest.drop("received_at"), static, out, ck)
+    want = q.priced_line_items(spark, sf001).select(*jobs.STREAM_FACT_COLUMNS)
+    assert as_bag(spark.read.parquet(out).collect()) == as_bag(want.collect())
+
+
+def test_stream_report_restarts_without_double_counting(spark, odd, scratch_dir):
+    landing = os.path.join(scratch_dir, "landing")
+    _land_in_order(spark, odd, landing, parts=3)
+    schemas = read_declared_schemas(tables.read_raw(spark, odd, "source_schemas"))
+    static = tables.load_sources(spark, odd, schemas)
+    out, ck = os.path.join(scratch_dir, "report"), os.path.join(scratch_dir, "ck")
+    first = jobs.read_stream(spark, f"{landing}/part1", schemas["transactions"], 1)
+    jobs.stream_regional_performance(first.drop("received_at"), static, out, ck)
+    rest = jobs.read_stream(spark, f"{landing}/part*", schemas["transactions"], 1)
+    jobs.stream_regional_performance(rest.drop("received_at"), static, out, ck)
+    want = q.regional_performance(spark, odd)
+    assert as_bag(spark.read.parquet(out).collect()) == as_bag(want.collect())
