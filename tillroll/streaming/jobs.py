@@ -143,7 +143,7 @@ def stream_refunds_by_return_day(
 
 
 def _watermark_partials(
-    batch: DataFrame, static: RetailTables, prior_latest, delay_days: int
+    batch: DataFrame, static: RetailTables, prior_latest, delay_days: int, broadcast_rules: bool
 ) -> DataFrame:
     # Per row: latest purchase day among rows with strictly earlier
     # received_at, from earlier batches (``prior_latest``) or this one.
@@ -168,7 +168,7 @@ def _watermark_partials(
     counted = judged.where("counted").drop("day", "hour", "latest", "counted", "received_at")
     counted = counted.withColumn("year", purchase_year("date"))
     tables = RetailTables(static.customers, static.products, static.promotions, counted, static.returns)
-    fact = pricing.priced_lines(tables).withColumn("day", purchase_day("date"))
+    fact = pricing.priced_lines(tables, broadcast_rules).withColumn("day", purchase_day("date"))
     kept = fact.groupBy("day").agg(
         F.sum("total_price_after_discount_tax_return_check").alias("kept_sum")
     )
@@ -196,6 +196,8 @@ def stream_daily_sales_watermark(
     Each batch writes its partial sums to ``output/batch_id=N``.
     """
     spark = baskets.sparkSession
+    # The rules are read whole for every batch: choose their join plan once.
+    broadcast_rules = pricing.rules_fit_broadcast(static.promotions)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         prior = None
@@ -207,7 +209,7 @@ def stream_daily_sales_watermark(
                 .first()
             )
             prior = row["m"] if row else None
-        partial = _watermark_partials(batch, static, prior, delay_days)
+        partial = _watermark_partials(batch, static, prior, delay_days, broadcast_rules)
         (
             partial.withColumn("batch_id", F.lit(batch_id))
             .write.mode("overwrite")
