@@ -129,11 +129,11 @@ def resume_reports(
 ) -> DataFrame:
     """Rerun the job over an output root where an earlier run stopped.
 
-    Every report is recomputed and swapped in whole, so complete, half
-    written, stale and missing folders all end as a clean run leaves them;
-    leftover staging folders of the stopped run are hidden (their names
-    start with an underscore) and never read.  Returns the rows read back
-    from each published folder.
+    Every report is recomputed and its folder overwritten, so complete,
+    half written, stale and missing folders all end as a clean run leaves
+    them; uncommitted task output of the stopped run sits in hidden folders
+    (names starting with an underscore) that readers skip.  Returns the rows
+    read back from each published folder.
     """
     run_all_reports(spark, input_root, output_root, single_file)
     return published_row_counts(spark, output_root)

@@ -57,16 +57,3 @@ def remove_own(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
-
-
-def replace_published(spark: SparkSession, path: str) -> None:
-    """Drop a report folder the job published earlier, just before its new
-    version is renamed into place (what ``mode("overwrite")`` does)."""
-    fs, p = _fs(spark, path)
-    fs.delete(p, True)
-
-
-def rename(spark: SparkSession, src: str, dst: str) -> bool:
-    fs, s = _fs(spark, src)
-    _, d = _fs(spark, dst)
-    return bool(fs.rename(s, d))
