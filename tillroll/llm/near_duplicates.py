@@ -11,11 +11,13 @@ links connect.
 2. Texts with equal sets become one class. Classes whose signatures agree in a whole
    band meet in a bucket. With 21 bands of 6 components, a pair at the threshold
    meets nowhere once in 20,000 times.
-3. Every class is compared with its bucket's smallest one on the full sets. Pairs of a
-   bucket that are still in different groups follow in blocks that double, and only
-   where the distances to the smallest class allow a link (Jaccard distance obeys
-   the triangle inequality). A bucket of alike texts thus costs one comparison per text,
-   not one per pair, and no link between groups is lost.
+3. In a bucket, every class is compared on the full sets with the most central one, whose
+   shingles are the most common. Pairs of a bucket that are still in different groups
+   follow in growing blocks. A bucket of alike texts thus costs one comparison per text,
+   not one per pair.
+4. Two bounds skip pairs that can't be linked, and no others: the shingles that a text
+   shares with any candidate at all, and the distances to the central class (Jaccard
+   distance obeys the triangle inequality).
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import components
+from tillroll.llm.hash_exchange import exchange
 from tillroll.llm.tables import stored
 from tillroll.llm.words import distinct_pairs, mix, shingles, split_words, text_chunks
 
@@ -116,10 +119,37 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """(a, b, shared, joint) of each pair of text ids, on the full shingle sets."""
-    both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+    both = pairs.join(texts.toDF("a", "text_a").hint("merge"), "a").join(texts.toDF("b", "text_b").hint("merge"), "b")
     return both.select("a", "b", "text_a", "text_b").mapInArrow(_compared, "a long, b long, shared long, joint long")
 
 
+def _text_shingles(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    for _, _, data, offsets in text_chunks(batch.column(1)):
+        yield distinct_pairs(*shingles(split_words(data, offsets, lower=True), SHINGLE_WORDS))[1]
+
+
+def _common_shingles(texts: DataFrame) -> DataFrame:
+    """(node, shingles, common): how many shingles a text has, and how many of them another text may have too."""
+    answers = exchange(texts, _text_shingles, 0)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = answers.of_this_partition()
+        for batch in batches:
+            for row, end, data, offsets in text_chunks(batch.column(1)):
+                owner, hashes = distinct_pairs(*shingles(split_words(data, offsets, lower=True), SHINGLE_WORDS))
+                sizes = np.bincount(owner, minlength=end - row)
+                common = np.bincount(owner[known(hashes)], minlength=end - row)
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, end - row), pa.array(sizes), pa.array(common)], ["node", "shingles", "common"])
+
+    return texts.mapInArrow(count, "node long, shingles long, common long").groupBy("node").agg(F.max("shingles").alias("shingles"), F.max("common").alias("common"))
+
+
+def _can_link(a: str, b: str) -> str:
+    """Whether two texts could share enough: no more than the shingles that both have in common with any text."""
+    most = f"least({a}.common, {b}.common)"
+    return f"100 * {most} >= {LINK_PERCENT} * ({a}.shingles + {b}.shingles - {most})"
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id, kept.
 
@@ -152,16 +182,24 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 def _class_roots(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """(node, root) of the classes that are linked with a smaller one."""
     members = classes.select(F.explode("bands").alias("bucket"), F.col("doc_id").alias("node"))
-    pivots = members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size")).filter("size > 1")
-    members = stored(members.join(pivots, "bucket"), "buckets")
+    shared = members.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1").select("bucket")
+    members = stored(members.join(shared, "bucket"), "buckets")
     ids = members.select(F.col("node").alias("doc_id")).distinct()
-    texts = stored(docs.select(F.col("doc_id").cast("long"), "text").join(ids, "doc_id", "left_semi"), "candidates")
-
-    pairs = members.filter("node != pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()
+    texts = docs.select(F.col("doc_id").cast("long"), "text").hint("merge")
+    texts = stored(texts.join(ids.hint("merge"), "doc_id", "left_semi"), "candidates")
+
+    traits = _common_shingles(texts).filter(f"100 * common >= {LINK_PERCENT} * shingles")
+    members = stored(members.join(traits, "node").select("bucket", F.struct("node", "shingles", "common").alias("x")), "members")
+    central = F.max(F.struct(F.expr("x.common / x.shingles").alias("share"), -F.col("x.node"), "x"))["x"]
+    pivots = members.groupBy("bucket").agg(central.alias("pivot"), F.count("*").alias("size")).filter("size > 1")
+    members = members.join(pivots, "bucket")
+    pairs = members.filter(f"x.node != pivot.node AND {_can_link('x', 'pivot')}")
+    pairs = pairs.select(F.col("x.node").alias("a"), F.col("pivot.node").alias("b")).distinct()
     compared = stored(_compare(pairs, texts), "compared")
     roots = components(compared.filter(LINKED).select("a", "b"))
-    away = compared.select(F.col("a").alias("node"), F.col("b").alias("pivot"), F.expr("1 - shared / joint").alias("away"))
-    return _join_mixed_buckets(members.join(away, ["node", "pivot"], "left").fillna(0.0, "away"), texts, roots)
+    away = compared.select(F.col("a").alias("node"), F.col("b").alias("pivot_node"), F.expr("1 - shared / joint").alias("away"))
+    members = members.select("bucket", "size", "x", F.col("x.node").alias("node"), F.col("pivot.node").alias("pivot_node"))
+    return _join_mixed_buckets(members.join(away, ["node", "pivot_node"], "left"), texts, roots)
 
 
 def _with_root(table: DataFrame, roots: DataFrame, node: str, name: str) -> DataFrame:
@@ -186,12 +224,13 @@ def _join_mixed_buckets(members: DataFrame, texts: DataFrame, roots: DataFrame)
     while low < largest:
         spread = _with_root(_with_root(members, roots, "node", "root"), roots, "main", "main_root")
         first = spread.filter(f"root != main_root AND turn >= {low} AND turn < {high}")
-        first = first.select("bucket", F.col("node").alias("a"), F.col("root").alias("root_a"), F.col("away").alias("away_a"))
-        near = F.abs(F.col("away") - F.col("away_a")) <= 1 - LINK_PERCENT / 100 + 1e-9
+        first = first.select("bucket", F.col("x").alias("y"), F.col("root").alias("root_y"), F.col("away").alias("away_y"))
+        near = F.coalesce(F.abs(F.col("away") - F.col("away_y")) <= 1 - LINK_PERCENT / 100 + 1e-9, F.lit(True))
         pairs = (
-            first.join(spread.select("bucket", "node", "root", "away", "pivot"), "bucket")
-            .filter((F.col("root") != F.col("root_a")) & near & (F.col("node") != F.col("pivot")) & (F.col("a") != F.col("pivot")))
-            .select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b"))
+            first.join(spread.select("bucket", "x", "root", "away", "pivot_node"), "bucket")
+            .filter((F.col("root") != F.col("root_y")) & near & F.expr(_can_link("x", "y")))
+            .filter("x.node != pivot_node AND y.node != pivot_node")
+            .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
             .distinct()
         )
         links = stored(_compare(pairs, texts), "compared").filter(LINKED).select("a", "b")
