@@ -238,3 +238,9 @@ def _join_mixed_buckets(members: DataFrame, texts: DataFrame, roots: DataFrame)
             roots = components(roots.toDF("a", "b").unionByName(links))
         low, high = high, high * FIRST_BLOCK
     return roots
+
+
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """The rows of `docs` that are kept: of each group the document with the smallest doc_id."""
+    dropped = near_duplicate_groups(docs).filter("NOT kept").select("doc_id").distinct()
+    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)

@@ -19,6 +19,7 @@ from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
@@ -153,3 +154,13 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel, threshold: float = 0.
     doc_id = docs.schema["doc_id"].dataType.simpleString()
     scored = docs.select("doc_id", "text").mapInArrow(score, f"doc_id {doc_id}, score double")
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
+    """The rows of `docs` that score below `threshold`, with all columns."""
+
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        return texts.fillna("").map(lambda text: model.score(text.encode())).astype("float64")
+
+    return docs.filter(score("text") < threshold)
