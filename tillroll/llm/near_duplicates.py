@@ -130,7 +130,8 @@ def _text_shingles(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
 
 def _common_shingles(texts: DataFrame) -> DataFrame:
     """(node, shingles, common): how many shingles a text has, and how many of them another text may have too."""
-    answers = exchange(texts, _text_shingles, 0)
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    answers = exchange(texts, _text_shingles, size // 6)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = answers.of_this_partition()
@@ -199,7 +200,7 @@ def _class_roots(docs: DataFrame, classes: DataFrame) -> DataFrame:
     roots = components(compared.filter(LINKED).select("a", "b"))
     away = compared.select(F.col("a").alias("node"), F.col("b").alias("pivot_node"), F.expr("1 - shared / joint").alias("away"))
     members = members.select("bucket", "size", "x", F.col("x.node").alias("node"), F.col("pivot.node").alias("pivot_node"))
-    return _join_mixed_buckets(members.join(away, ["node", "pivot_node"], "left"), texts, roots)
+    return _join_mixed_buckets(members.join(away, ["node", "pivot_node"], "left"), classes, texts, roots)
 
 
 def _with_root(table: DataFrame, roots: DataFrame, node: str, name: str) -> DataFrame:
@@ -207,29 +208,31 @@ def _with_root(table: DataFrame, roots: DataFrame, node: str, name: str) -> Data
     return found.withColumn(name, F.coalesce(name, node))
 
 
-def _join_mixed_buckets(members: DataFrame, texts: DataFrame, roots: DataFrame) -> DataFrame:
+def _join_mixed_buckets(members: DataFrame, classes: DataFrame, texts: DataFrame, roots: DataFrame) -> DataFrame:
     """Add the links between texts of one bucket that are not in one group yet.
 
     Any such pair has a text outside the bucket's largest group. These texts take turns,
     in random order and in blocks that grow, to be compared with the rest of the bucket;
-    what a block joins needs no comparison in the next one.
+    what a block joins needs no comparison in the next one. A pair that meets in several
+    buckets is compared in the first.
     """
     spread = _with_root(members, roots, "node", "root")
     sizes = spread.groupBy("bucket", "root").agg(F.count("*").alias("n")).groupBy("bucket")
     mixed = sizes.agg(F.max(F.struct("n", "root"))["root"].alias("main"), F.count("*").alias("groups")).filter("groups > 1")
     turn = F.expr("pmod(xxhash64(node), 1073741824) / 1073741824D * size")
-    members = stored(members.join(mixed.select("bucket", "main"), "bucket").withColumn("turn", turn), "mixed")
+    members = members.join(mixed.select("bucket", "main"), "bucket").withColumn("turn", turn)
+    members = stored(members.join(classes.select(F.col("doc_id").alias("node"), "bands"), "node"), "mixed")
     largest = members.agg(F.max("size")).first()[0] or 0
     low, high = 0, FIRST_BLOCK
     while low < largest:
         spread = _with_root(_with_root(members, roots, "node", "root"), roots, "main", "main_root")
         first = spread.filter(f"root != main_root AND turn >= {low} AND turn < {high}")
-        first = first.select("bucket", F.col("x").alias("y"), F.col("root").alias("root_y"), F.col("away").alias("away_y"))
+        first = first.select("bucket", F.col("x").alias("y"), F.col("root").alias("root_y"), F.col("away").alias("away_y"), F.col("bands").alias("bands_y"))
         near = F.coalesce(F.abs(F.col("away") - F.col("away_y")) <= 1 - LINK_PERCENT / 100 + 1e-9, F.lit(True))
         pairs = (
-            first.join(spread.select("bucket", "x", "root", "away", "pivot_node"), "bucket")
+            first.join(spread.select("bucket", "x", "root", "away", "bands", "pivot_node"), "bucket")
             .filter((F.col("root") != F.col("root_y")) & near & F.expr(_can_link("x", "y")))
-            .filter("x.node != pivot_node AND y.node != pivot_node")
+            .filter("x.node != pivot_node AND y.node != pivot_node AND array_intersect(bands, bands_y)[0] = bucket")
             .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
             .distinct()
         )
