@@ -38,7 +38,7 @@ SEEK_TABLE, DOC_IDS = 0x184D2A5E, 0x184D2A50
 SEEKABLE = 0x8F92EAB1
 CHECKSUMS = 0x80
 NULL_ID = -(2**63)
-WORDS_KEPT = 500_000
+WORDS_KEPT = 800_000
 FLUSH_BYTES = 4 << 20
 _FILES = "part long, file string, documents long, tokens long"
 
@@ -84,6 +84,10 @@ class WordEncoder:
         if self.special.search(word) or not plain and not self.latin.fullmatch(text):
             return self._packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
         text = text.lower() if plain and self.lowers else self.normalizer.normalize_str(text)
+        if text.isalpha():
+            return self._encode_piece(text)
+        if text[-1:] in {".", ","} and text[:-1].isalpha():
+            return self._encode_piece(text[:-1]) + self._encode_piece(text[-1])
         return b"".join(map(self._encode_piece, self.pieces.findall(text)))
 
     def _encode_piece(self, piece: str) -> bytes:
