@@ -28,8 +28,8 @@ from tillroll.llm.words import Words, mix, run_hashes, split_words, text_chunks
 
 WINDOW_WORDS = 20
 KEY_WORDS = 4
-GROUP_SUFFIXES = 500_000
-SENT_BYTES = 16 << 20
+GROUP_SUFFIXES = 200_000
+SENT_BYTES = 4 << 20
 _PIECES = "key long, doc_id long, start long, windows long, words binary"
 _REPEATS = "doc_id long, start long, windows long"
 

@@ -2,7 +2,7 @@
 
 A word is a run of bytes that are not separators. Its hash is a polynomial over
 its bytes, taken from one running sum over the batch, then mixed. Texts are
-handled in chunks of a few megabytes, so memory does not grow with a batch.
+handled in chunks of half a megabyte, so memory does not grow with a batch.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 WHITE_SPACE = bytes([0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D])
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 19
 _BASE = 0x9E3779B97F4A7C15 | 1
 
 
