@@ -100,13 +100,13 @@ def _logistic(rows: np.ndarray, labels: np.ndarray, weight: np.ndarray) -> np.nd
 
 
 def fit(texts: Sequence[str | None], toxic: Sequence[int], toxic_rate: float) -> ToxicityModel:
-    """Train both dictionaries on half of the texts and the curve on the other half.
+    """Train both dictionaries on half of the texts of either label and the curve on the other half.
 
     `toxic_rate` is the share of toxic texts in general; the sample may hold another one.
     """
     content = [(text or "").encode() for text in texts]
     labels = np.array(toxic, bool)
-    trained = [i for i in range(len(content)) if i % 2 == 0]
+    trained, rest = (np.sort(np.concatenate([np.flatnonzero(labels == x)[half::2] for x in (0, 1)])).tolist() for half in (0, 1))
     found: tuple[Counter, Counter] = (Counter(), Counter())
     for i in trained:
         found[int(labels[i])].update(set().union(*map(_pieces, set(_words(content[i])))))
@@ -116,7 +116,6 @@ def fit(texts: Sequence[str | None], toxic: Sequence[int], toxic_rate: float) ->
     marked = [b" ".join(w for w in _words(content[i]) if not marks.isdisjoint(_pieces(w))) for i in trained if labels[i]]
     ordinary = [w for i in trained if not labels[i] for w in _windows(_words(content[i]))[::8]]
     model = ToxicityModel(_train(TOXIC_BYTES, [m for m in marked if m]), _train(ORDINARY_BYTES, ordinary))
-    rest = [i for i in range(len(content)) if i % 2]
     if not rest:
         return ToxicityModel(model.toxic, model.ordinary, (-30.0,) + (0.0,) * (len(model.features(b"")) - 1))
     share = labels[rest].mean()
