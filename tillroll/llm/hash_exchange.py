@@ -5,9 +5,10 @@ lists. An owner answers every list with a bitmap of the hashes that also came fr
 elsewhere (or that their sender holds more than once). A partition then reads its own
 answers from the shared checkpoint folder while it scans its rows again.
 
-A hash travels as about 4 bytes, and at most once per partition however often it
-occurs. The answer never misses a repeated hash. It can name a single one by
-chance, so callers check what is named.
+A hash is cut to SPARE_BITS more bits than it takes to number all of them. It travels as
+about 3 bytes, and at most once per partition however often it occurs. The answer never
+misses a repeated hash. It names one in a thousand single ones by chance, so callers check
+what is named.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame
 
 from tillroll.plans.storage import scratch_path
 
-HASH_BITS = 48
+SPARE_BITS = 10
 HASHES_PER_OWNER = 4_000_000
 
 
@@ -58,23 +59,25 @@ class Answers:
     """The owners' answers, in a shared folder with one part per sender."""
 
     folder: str
+    bits: int
 
     def of_this_partition(self) -> Repeated:
         store, path = fs.FileSystem.from_uri(f"{self.folder}/sender={TaskContext.get().partitionId()}")
         if store.get_file_info(path).type == fs.FileType.NotFound:
-            return Repeated(np.zeros(0, np.uint64), np.zeros(0, bool))
+            return Repeated(np.zeros(0, np.uint64), np.zeros(0, bool), self.bits)
         table = ds.dataset(path, filesystem=store, format="parquet").to_table(columns=["codes", "repeated"])
         lists = [decode(x) for x in table["codes"].to_pylist()]
         flags = [np.unpackbits(np.frombuffer(x, np.uint8), count=len(v)) for x, v in zip(table["repeated"].to_pylist(), lists, strict=True)]
         values = np.concatenate(lists)
         order = np.argsort(values)
-        return Repeated(values[order], np.concatenate(flags)[order].astype(bool))
+        return Repeated(values[order], np.concatenate(flags)[order].astype(bool), self.bits)
 
 
 @dataclass(frozen=True)
 class Repeated:
     values: np.ndarray
     flags: np.ndarray
+    bits: int
 
     def __call__(self, hashes: np.ndarray) -> np.ndarray:
         """Whether each hash may occur more than once. One that was never sent counts as repeated,
@@ -83,7 +86,7 @@ class Repeated:
         """
         if not len(self.values):
             return np.ones(len(hashes), bool)
-        values = hashes >> np.uint64(64 - HASH_BITS)
+        values = hashes >> np.uint64(64 - self.bits)
         at = np.minimum(np.searchsorted(self.values, values), len(self.values) - 1)
         return self.flags[at] | (self.values[at] != values)
 
@@ -91,17 +94,23 @@ class Repeated:
 def exchange(table: DataFrame, hashes_of: Callable[[pa.RecordBatch], Iterable[np.ndarray]], expected: int) -> Answers:
     """Find the repeated hashes among all that `hashes_of` gives for the batches of a table.
 
-    `expected` is a rough number of hashes; it only decides how many owners share the work.
+    `expected` is a rough number of hashes. It decides how long they are and how many owners
+    share the work, not what is found.
     """
     spark = table.sparkSession
     owners = max(int(spark.conf.get("spark.sql.shuffle.partitions")), expected // HASHES_PER_OWNER)
 
+    bits = min(64, max(32, int(expected).bit_length() + SPARE_BITS))
+
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [x >> np.uint64(64 - HASH_BITS) for batch in batches for x in hashes_of(batch)]
+        parts = [x >> np.uint64(64 - bits) for batch in batches for x in hashes_of(batch)]
         if not sum(map(len, parts)):
             return
-        values, counts = np.unique(np.concatenate(parts), return_counts=True)
-        owner = (values >> np.uint64(HASH_BITS - 30)) * np.uint64(owners) >> np.uint64(30)
+        joint = np.concatenate(parts)
+        parts.clear()
+        values, counts = np.unique(joint, return_counts=True)
+        del joint
+        owner = (values >> np.uint64(bits - 30)) * np.uint64(owners) >> np.uint64(30)
         first = np.flatnonzero(np.diff(owner, prepend=owner[:1] + np.uint64(1)))
         for a, b in zip(first, [*first[1:], len(values)], strict=True):
             yield pa.RecordBatch.from_pylist(
@@ -121,4 +130,4 @@ def exchange(table: DataFrame, hashes_of: Callable[[pa.RecordBatch], Iterable[np
     sent = table.mapInArrow(send, "sender int, owner int, codes binary, repeated binary")
     answers = sent.groupBy("owner").applyInArrow(answer, "sender int, codes binary, repeated binary")
     answers.repartition("sender").write.partitionBy("sender").parquet(folder)
-    return Answers(folder)
+    return Answers(folder, bits)
