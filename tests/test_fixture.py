@@ -147,17 +147,6 @@ def test_overlapping_promotions_and_duplicate_returns_fan_out(spark, tables):
     assert fact.where("transaction_id = 't3' AND product_id = 'p1'").count() == 2
 
 
-def test_fused_product_and_promotion_join_equals_two_joins(spark, odd):
-    from tillroll.sources.tables import load_sources
-
-    t = load_sources(spark, odd)
-    lines = pricing.explode_line_items(t.transactions).transform(pricing.join_customers, t.customers)
-    two = lines.transform(pricing.join_products, t.products).transform(pricing.join_promotions, t.promotions)
-    one = pricing.join_products_and_promotions(lines, t.products, t.promotions)
-    cols = sorted(two.columns)
-    assert as_bag(one.select(*cols).collect()) == as_bag(two.select(*cols).collect())
-
-
 def test_malformed_dates_give_null_year_not_failure(spark):
     # Made-up date strings in the shapes that land.
     df = spark.createDataFrame(
@@ -191,12 +180,3 @@ def test_repartitioning_changes_no_report(spark, sf001):
     a = reports.regional_performance(pricing.priced_lines(t)).collect()
     b = reports.regional_performance(pricing.priced_lines(shuffled)).collect()
     assert a == b
-
-
-def test_both_promotion_plans_price_alike(spark, odd):
-    from tillroll.sources.tables import load_sources
-
-    t = load_sources(spark, odd)
-    a = pricing.publish_amounts(pricing.priced_lines(t, broadcast_rules=True))
-    b = pricing.publish_amounts(pricing.priced_lines(t, broadcast_rules=False))
-    assert as_bag(a.collect()) == as_bag(b.collect())

@@ -231,17 +231,12 @@ def promotion_effectiveness(fact: DataFrame, rules: DataFrame) -> DataFrame:
     membership level with the line's own discount.  Promotions that priced
     no line report zeros.
     """
-    from tillroll.operators.pricing import rules_fit_broadcast
-
     keyed = rules.select(
         "promo_id",
         F.col("applicable_products").alias("product_id"),
         "membership_level",
         "discount",
     )
-    # Few rules (checked by count) are broadcast, so the fact is not moved.
-    if rules_fit_broadcast(rules):
-        keyed = F.broadcast(keyed)
     attributed = fact.join(keyed, ["product_id", "membership_level", "discount"]).groupBy(
         "promo_id"
     ).agg(

@@ -102,40 +102,6 @@ def join_promotions(lines: DataFrame, rules: DataFrame) -> DataFrame:
     return lines.join(keyed, ["product_id", "membership_level"], "left")
 
 
-def products_with_rules(products: DataFrame, rules: DataFrame) -> DataFrame:
-    """Product rows, each carrying the (level, discount) of every promotion
-    rule for its product id.
-
-    A product is covered by few rules (promotions are a small fraction of
-    baskets and each lists a handful of products), so the list is short,
-    and attaching it to the product dimension lets lines meet their
-    promotions in the product join instead of a further shuffle of lines.
-    """
-    per_product = (
-        rules.where(F.col("applicable_products").isNotNull())
-        .groupBy(F.col("applicable_products").alias("product_id"))
-        .agg(
-            F.collect_list(
-                F.struct(F.col("membership_level").alias("level"), F.col("discount").alias("discount"))
-            ).alias("rules")
-        )
-    )
-    return products.select("product_id", *PRODUCT_COLUMNS).join(per_product, "product_id", "left")
-
-
-def join_products_and_promotions(lines: DataFrame, products: DataFrame, rules: DataFrame) -> DataFrame:
-    """``join_products`` then ``join_promotions``, in one join of the lines.
-
-    Same rows: every matching product row, then one row per rule at exactly
-    the line's membership level, or one row with no rule.
-    """
-    joined = lines.join(products_with_rules(products, rules), "product_id", "inner")
-    level = F.col("membership_level")
-    matching = F.filter(F.coalesce("rules", F.array()), lambda r: r["level"] == level)
-    out = joined.withColumn("rule", F.explode_outer(matching))
-    return out.withColumn("rule_discount", F.col("rule.discount")).drop("rules", "rule")
-
-
 def line_discount(lines: DataFrame) -> DataFrame:
     """The rule's rate (0 without one), its amount and the discounted amount."""
     gross = F.col("total_price_before_discount_tax")
@@ -178,58 +144,27 @@ def line_return_adjustment(lines: DataFrame) -> DataFrame:
     ).drop("return_marker")
 
 
-# Promotion rules are broadcast to the lines when there are at most this
-# many; about 60 bytes a rule keeps the broadcast near 30 MB.
-MAX_BROADCAST_RULES = 500_000
-
-
-def rules_fit_broadcast(rules: DataFrame, max_rows: int = MAX_BROADCAST_RULES) -> bool:
-    """Whether the rules are few enough to broadcast.  The count stops after
-    ``max_rows + 1`` rows, so the check stays cheap on a large table."""
-    return rules.limit(max_rows + 1).count() <= max_rows
-
-
-def join_products_then_promotions(
-    lines: DataFrame, products: DataFrame, rules: DataFrame, broadcast_rules: bool | None = None
-) -> DataFrame:
-    """Add products, then promotions, choosing the plan by the rules' size.
-
-    Few rules (checked by count): the product join, then a broadcast join
-    of the rules, which moves no lines.  Many rules: the rules ride on the
-    product rows (``join_products_and_promotions``), so the lines are still
-    shuffled only once for both.
-    """
-    if broadcast_rules is None:
-        broadcast_rules = rules_fit_broadcast(rules)
-    if broadcast_rules:
-        return join_promotions(join_products(lines, products), F.broadcast(rules))
-    return join_products_and_promotions(lines, products, rules)
-
-
-def lines_before_returns(tables: RetailTables, broadcast_rules: bool | None = None) -> DataFrame:
+def lines_before_returns(tables: RetailTables) -> DataFrame:
     """Priced lines with discount and tax but no returns applied yet.
 
-    The line table is shuffled twice here (by customer, then by product,
-    where it also meets its promotions) and once more for returns.
+    Every join is a plain one: Spark broadcasts a side that it measures to be
+    small enough, and shuffles both otherwise.
     """
     return (
         explode_line_items(tables.transactions)
         .transform(join_customers, tables.customers)
-        .transform(join_products_then_promotions, tables.products, tables.promotions, broadcast_rules)
+        .transform(join_products, tables.products)
+        .transform(join_promotions, tables.promotions)
         .transform(line_gross_amount)
         .transform(line_discount)
         .transform(line_tax)
     )
 
 
-def priced_lines(tables: RetailTables, broadcast_rules: bool | None = None) -> DataFrame:
-    """The fact with amounts kept as exact decimals, for further aggregation.
-
-    ``broadcast_rules`` forces the promotion plan; by default it is chosen
-    from the number of rules.
-    """
+def priced_lines(tables: RetailTables) -> DataFrame:
+    """The fact with amounts kept as exact decimals, for further aggregation."""
     lines = (
-        lines_before_returns(tables, broadcast_rules)
+        lines_before_returns(tables)
         .transform(join_returns, tables.returns)
         .transform(line_return_adjustment)
     )
