@@ -76,25 +76,6 @@ def scan_json(spark: SparkSession, path: str, schema: StructType, **options: str
     return drop_incomplete_rows(scan_declared(spark, path, schema, fmt="json", **options))
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster's cores when it yields fewer splits.
-
-    A table landed as one unsplittable file is read by one task; every
-    step after it would then run in that task.  Large inputs of many files
-    already have more splits than cores and are left as they are, so this
-    never adds a shuffle at scale.
-    """
-    try:
-        parallelism = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan as it is.
-        return df
-    if splits < parallelism:
-        return df.repartition(parallelism)
-    return df
-
-
 _SCHEMA_CACHE: dict[tuple[str, int], dict[str, StructType]] = {}
 
 
@@ -111,11 +92,9 @@ def _schemas(spark: SparkSession, root: str, schemas: dict[str, StructType] | No
     return _SCHEMA_CACHE[key]
 
 
-def _load(spark, root, name, schemas, fmt, spread: bool = False) -> DataFrame:
+def _load(spark, root, name, schemas, fmt) -> DataFrame:
     schema = _schemas(spark, root, schemas)[name]
     df = scan_declared(spark, table_path(root, name, fmt), schema, fmt=fmt)
-    if spread:
-        df = spread_small_scan(df)
     return drop_incomplete_rows(df, [f.name for f in schema.fields])
 
 
@@ -158,10 +137,19 @@ def transaction_year(transactions: DataFrame, date: Column | str = "date") -> Da
 
 
 def load_transactions(
-    spark: SparkSession, root: str, schemas: dict[str, StructType] | None = None, fmt: str = "parquet"
+    spark: SparkSession,
+    root: str,
+    schemas: dict[str, StructType] | None = None,
+    fmt: str = "parquet",
+    partitions: int | None = None,
 ) -> DataFrame:
-    """Complete basket rows with their purchase ``year``."""
-    return transaction_year(_load(spark, root, "transactions", schemas, fmt, spread=True))
+    """Complete basket rows with their purchase ``year``.
+
+    ``partitions`` deals the rows out to so many tasks, which helps if the
+    table is one file that a single task has to read.
+    """
+    baskets = _load(spark, root, "transactions", schemas, fmt)
+    return transaction_year(baskets.repartition(partitions) if partitions else baskets)
 
 
 def load_returns(
