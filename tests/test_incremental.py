@@ -1,5 +1,7 @@
 """Incremental jobs end where a full rebuild does, and reruns change nothing."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from tests.compare import as_bag
@@ -15,13 +17,15 @@ def test_merged_returns_equal_full_fact_and_merges_are_idempotent(spark, sf001,
     loaded = tables.load_sources(spark, sf001, schemas)
     names = [f.name for f in schemas["return_products"].fields]
     returns = incremental.loaded_with_arrival(tables.read_raw(spark, sf001, "return_products"), names)
-    store = incremental.FactStore(spark, f"{scratch_dir}/fact", buckets=4)
+    store = incremental.FactStore(spark, f"{scratch_dir}/fact", files_per_month=1)
     store.build(loaded, returns, "2024-03-01")
     windows = [("2024-03-01", "2024-09-01"), ("2024-09-01", "2030-01-01")]
-    for start, end in windows:
-        store.merge_returns(returns, start, end)
+    store.merge_returns(returns, *windows[0])
+    # The second window overlaps the first: its returns of March to August are already applied.
+    store.merge_returns(returns, windows[0][0], windows[1][1])
     once = as_bag(store.read().select(*STREAM_FACT_COLUMNS).collect())
     store.merge_returns(returns, *windows[0])
+    store.merge_returns(returns, "2024-05-01", "2030-01-01")
     twice = as_bag(store.read().select(*STREAM_FACT_COLUMNS).collect())
     assert once == twice
     full = q.priced_line_items(spark, sf001).select(*STREAM_FACT_COLUMNS)
@@ -37,26 +41,65 @@ def test_registered_upsert_matches_full_fact(spark, odd):
     assert as_bag(got) == as_bag(want)
 
 
-def test_incremental_spend_equals_report_and_resumes(spark, sf001, scratch_dir):
-    schemas = read_declared_schemas(tables.read_raw(spark, sf001, "source_schemas"))
-    dims = tables.load_sources(spark, sf001, schemas)
+def _spend_inputs(spark, root):
+    schemas = read_declared_schemas(tables.read_raw(spark, root, "source_schemas"))
     tx_cols = [f.name for f in schemas["transactions"].fields]
     ret_cols = [f.name for f in schemas["return_products"].fields]
     baskets = incremental.baskets_with_year(
-        incremental.loaded_with_arrival(tables.read_raw(spark, sf001, "transactions"), tx_cols)
+        incremental.loaded_with_arrival(tables.read_raw(spark, root, "transactions"), tx_cols)
     )
-    returns = incremental.loaded_with_arrival(tables.read_raw(spark, sf001, "return_products"), ret_cols)
+    returns = incremental.loaded_with_arrival(tables.read_raw(spark, root, "return_products"), ret_cols)
+    return tables.load_sources(spark, root, schemas), baskets, returns
+
+
+def test_spend_counts_rows_that_land_after_a_run_within_a_day(spark, sf001, scratch_dir):
+    dims, baskets, returns = _spend_inputs(spark, sf001)
     work = f"{scratch_dir}/spend"
-    # Stop part way: only baskets and returns landed before 2023 are processed.
-    early = F.col("received_at") < F.lit("2023-01-01").cast("timestamp")
+    # The first run sees what landed until noon of 14 March, so the 14th stays open.
+    early = F.col("received_at") < F.expr("timestamp'2023-03-14 12:00:00 UTC'")
     incremental.customer_spend_in_batches(
-        spark, dims, baskets.where(early), returns.where(early), work, "month"
+        spark, dims, baskets.where(early), returns.where(early), work, ["2023-03-13", "2023-03-14"]
+    )
+    ends = ["2023-03-14", "2023-03-15", "2023-04-01", "2030-01-01"]
+    want = as_bag(q.customer_yearly_spend(spark, sf001).collect())
+    for _ in range(2):
+        got = incremental.customer_spend_in_batches(spark, dims, baskets, returns, work, ends)
+        assert as_bag(got.collect()) == want
+
+
+def test_spend_resumes_after_a_stop_in_any_write(spark, odd, scratch_dir, monkeypatch):
+    dims, baskets, returns = _spend_inputs(spark, odd)
+    want = as_bag(q.customer_yearly_spend(spark, odd).collect())
+    stored = incremental._stored
+    for step in range(1, 7):
+        work, calls = f"{scratch_dir}/stop{step}", []
+
+        def stop(*args, calls=calls, step=step):
+            calls.append(args)
+            if len(calls) == step:
+                raise KeyboardInterrupt
+            return stored(*args)
+
+        monkeypatch.setattr(incremental, "_stored", stop)
+        try:
+            incremental.customer_spend_in_batches(spark, dims, baskets, returns, work, ["2023-07-01", "2030-01-01"])
+        except KeyboardInterrupt:
+            pass
+        monkeypatch.setattr(incremental, "_stored", stored)
+        got = incremental.customer_spend_in_batches(spark, dims, baskets, returns, work, ["2023-08-01", "2030-01-01"])
+        assert as_bag(got.collect()) == want
+
+
+def test_spend_without_returns(spark, sf001, scratch_dir):
+    dims, baskets, returns = _spend_inputs(spark, sf001)
+    got = incremental.customer_spend_in_batches(
+        spark, dims, baskets, returns.limit(0), f"{scratch_dir}/spend", ["2030-01-01"]
     )
-    got = incremental.customer_spend_in_batches(spark, dims, baskets, returns, work, "month")
-    want = q.customer_yearly_spend(spark, sf001)
-    assert as_bag(got.collect()) == as_bag(want.collect())
-    again = incremental.customer_spend_in_batches(spark, dims, baskets, returns, work, "month")
-    assert as_bag(again.collect()) == as_bag(want.collect())
+    assert got.count() == q.customer_yearly_spend(spark, sf001).count()
+
+
+def test_registered_spend_matches_report(spark, odd):
+    assert as_bag(q.incremental_customer_spend(spark, odd).collect()) == as_bag(q.customer_yearly_spend(spark, odd).collect())
 
 
 def test_landing_append_takes_each_file_once(spark, sf001, scratch_dir):
@@ -66,14 +109,19 @@ def test_landing_append_takes_each_file_once(spark, sf001, scratch_dir):
     lines = tables.read_raw(spark, sf001, "landing_lines")
     store.initialise(raw)
     first_file = lines.select(F.min("file_name")).first()[0]
-    store.append(lines.where(F.col("file_name") == first_file), schema)
+    first = lines.where(F.col("file_name") == first_file)
+    # A run that stopped before it recorded its file, in the middle of that write.
+    store.append(first, schema)
+    os.rename(store.taken, f"{scratch_dir}/unrecorded")
+    os.makedirs(f"{store.taken}/_temporary/0")
     store.append(lines, schema)
     store.append(lines, schema)
     cols = ["transaction_id", "customer_id", "date", "items"]
-    from tillroll.sources.landing import parse_landing_lines
+    from tillroll.sources.landing import landing_rejects, parse_landing_lines
 
     want = raw.select(*cols).unionByName(parse_landing_lines(lines, schema).select(*cols)).distinct()
     assert as_bag(store.spark.read.parquet(store.store).collect()) == as_bag(want.collect())
+    assert as_bag(spark.read.parquet(store.quarantine).collect()) == as_bag(landing_rejects(lines, schema).collect())
     taken = spark.read.parquet(store.taken)
     assert taken.count() == taken.distinct().count() == lines.select("file_name").distinct().count()
 

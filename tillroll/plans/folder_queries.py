@@ -377,15 +377,17 @@ def upsert_late_returns(spark: SparkSession, root: str, cutoff: str = "2024-07-0
     loaded = tables.load_sources(spark, root, schemas)
     names = [f.name for f in schemas["return_products"].fields]
     returns = incremental.loaded_with_arrival(tables.read_raw(spark, root, "return_products"), names)
-    store = incremental.FactStore(spark, storage.scratch_path(spark, "fact-store"), buckets=16)
+    store = incremental.FactStore(spark, storage.scratch_path(spark, "fact-store"), files_per_month=1)
     store.build(loaded, returns, cutoff)
     for start, end in incremental.landing_windows(returns, cutoff, "quarter"):
         store.merge_returns(returns, start, end)
     return store.read().select(*STREAM_FACT_COLUMNS).transform(pricing.publish_amounts)
 
 
-def incremental_customer_spend(spark: SparkSession, root: str, granularity: str = "month") -> DataFrame:
-    """Customer yearly spend maintained batch by batch of landing time."""
+def incremental_customer_spend(spark: SparkSession, root: str) -> DataFrame:
+    """Customer yearly spend maintained batch by batch of landing days.
+
+    The history is taken as one batch, and each of the last seven days as one more."""
     from tillroll.plans import incremental, storage
 
     schemas = _declared(spark, root)
@@ -396,8 +398,9 @@ def incremental_customer_spend(spark: SparkSession, root: str, granularity: str
         incremental.loaded_with_arrival(tables.read_raw(spark, root, "transactions"), tx_cols)
     )
     returns = incremental.loaded_with_arrival(tables.read_raw(spark, root, "return_products"), ret_cols)
+    ends = incremental.closed_days(baskets.select("received_at").unionAll(returns.select("received_at")))
     work = storage.scratch_path(spark, "customer-spend")
-    return incremental.customer_spend_in_batches(spark, dims, baskets, returns, work, granularity)
+    return incremental.customer_spend_in_batches(spark, dims, baskets, returns, work, ends)
 
 
 def append_landing_transactions(spark: SparkSession, root: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Long lineages (iterative algorithms, multi-report jobs) are cut by writing
 intermediate results to the cluster's shared checkpoint folder, named by
-the session setting ``spark.checkpoint.dir``.  Nothing here falls back to
-a machine-local folder: on a cluster that would lose data with the node.
+the session setting ``spark.checkpoint.dir``.  Only in local mode, where one
+machine runs every task, does an unset folder fall back to a temporary one.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -52,6 +52,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a pattern with ``*``; none if its folder is missing."""
+    fs, p = _fs(spark, pattern)
+    return [str(found.getPath()) for found in fs.globStatus(p) or []]
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write a DataFrame as a table of its own under the checkpoint root and read it back."""
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created earlier in the same run."""
     fs, p = _fs(spark, path)
