@@ -6,6 +6,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from tillroll.operators.analytics import with_day
+from tillroll.operators.approx import approx_distinct_customers
 from tillroll.plans import folder_queries as q
 
 
@@ -60,3 +61,13 @@ def test_top_products_are_exact(spark, sf01):
     assert [(r.rank, r.product_id, r.units_estimate) for r in got] == [
         (i + 1, r.product_id, r.u) for i, r in enumerate(exact)
     ]
+
+
+def test_groups_of_a_hundred_customers_are_exact(spark):
+    ids = F.col("id")
+    fact = spark.range(1_000_000).select(
+        (ids % 10_000).cast("string").alias("geographic_region"),
+        F.concat(F.lit("C"), ids).alias("customer_id"),
+        F.lit("2024-01-01").alias("date"),
+    )
+    assert approx_distinct_customers(fact).where("approx_customers <> 100").count() == 0

@@ -5,9 +5,11 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql.types import StructType
 
 from tillroll.plans import folder_queries as q
 from tillroll.sources import tables
+from tillroll.sources.landing import landing_rejects, parse_landing_lines
 
 
 def _int_or_none(v):
@@ -105,3 +107,49 @@ def test_declared_schema_columns_fail_on_bad_document(spark):
 
     with pytest.raises(Exception):
         declared_schema_columns(bad).collect()
+
+
+# Made-up landed lines: the record is the same, what stands around it differs.
+GOOD = '{"transaction_id":"T1","customer_id":"C1","date":"2024-01-01","items":[{"product_id":"P1","quantity":2}]}'
+NO_DATE = '{"transaction_id":"T1","customer_id":"C1","items":[]}'
+
+
+@pytest.mark.parametrize(
+    ("line", "records", "reason"),
+    [
+        (GOOD, 1, None),
+        (f"  {GOOD} , ", 1, None),
+        (f"[{GOOD}]", 1, None),
+        (f"[{GOOD}, {GOOD}]", 2, None),
+        (f"[1, {GOOD}, null, [2]]", 1, None),
+        (f"[{NO_DATE}, {GOOD}]", 1, None),
+        (GOOD.replace('"C1"', "5"), 1, None),
+        (GOOD.replace("2}", '"2"}'), 1, None),
+        (f"{GOOD}]", 0, "unparsable"),
+        (f"{GOOD}{GOOD}", 0, "unparsable"),
+        (f"{GOOD} xyz", 0, "unparsable"),
+        (f"{GOOD},,", 0, "unparsable"),
+        (f"[{GOOD}] x", 0, "unparsable"),
+        (f"[{GOOD}],", 0, "unparsable"),
+        (GOOD + ',"z":0}', 0, "unparsable"),
+        (GOOD[:-1], 0, "unparsable"),
+        ("[", 0, "unparsable"),
+        ("]", 0, "unparsable"),
+        ("5", 0, "unparsable"),
+        ("null", 0, "unparsable"),
+        (" \t", 0, "blank"),
+        ("", 0, "blank"),
+        (NO_DATE, 0, "incomplete"),
+        (GOOD.replace('"2024-01-01"', "null"), 0, "incomplete"),
+        ("[]", 0, "incomplete"),
+        ("[1]", 0, "incomplete"),
+        ("{}", 0, "incomplete"),
+    ],
+)
+def test_line_shapes(spark, line, records, reason):
+    schema = StructType.fromDDL(
+        "transaction_id string, customer_id string, date string, items array<struct<product_id:string,quantity:int>>"
+    )
+    lines = spark.createDataFrame([("f", 1, line)], "file_name string, line_no long, value string")
+    assert parse_landing_lines(lines, schema).count() == records
+    assert [r.reason for r in landing_rejects(lines, schema).collect()] == ([reason] if reason else [])

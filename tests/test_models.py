@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import models
 from tillroll.plans import folder_queries as q
+from tillroll.sources import tables
 
 
 def test_segments_cover_every_customer_once_and_are_repeatable(spark, sf01):
@@ -55,13 +56,13 @@ def test_recommendations_hit_held_out_baskets_more_than_chance(spark, sf01):
 
 
 def test_forecast_back_test_beats_zero_and_last_week_forecasts(spark, sf01):
-    fact = q.priced_line_items(spark, sf01)
-    series = models.weekly_units(fact)
+    sold = models.units_sold(tables.load_transactions(spark, sf01))
+    series = models.weekly_units(sold)
     last = series.agg(F.max("week")).first()[0]
     import datetime as dt
 
     cut = last - dt.timedelta(weeks=4)
-    fc = models.weekly_demand_forecast(fact, last_week=cut)
+    fc = models.weekly_demand_forecast(sold, last_week=cut)
     actual = series.where(F.col("week") > F.lit(cut))
     joined = fc.join(actual.withColumnRenamed("week", "week_start"), ["product_id", "week_start"])
     last_seen = series.where(F.col("week") == F.lit(cut)).select(

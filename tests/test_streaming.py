@@ -88,6 +88,8 @@ def test_stream_watermark_is_the_same_over_many_batches_and_a_restart(spark, sf0
     schemas = read_declared_schemas(tables.read_raw(spark, sf001, "source_schemas"))
     static = tables.load_sources(spark, sf001, schemas)
     out, ck = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")
+    # What a job that stopped in its very first write leaves behind.
+    os.makedirs(os.path.join(out, "_temporary", "0"))
     stream = jobs.read_stream(spark, f"{landing}/part[12]", schemas["transactions"], 1)
     jobs.stream_daily_sales_watermark(stream, static, out, ck)
     stream = jobs.read_stream(spark, f"{landing}/part*", schemas["transactions"], 1)

@@ -331,6 +331,26 @@ def distinct_customers_by_region_year(fact: DataFrame) -> DataFrame:
     )
 
 
+def basket_price_bands(fact: DataFrame, width: float = 500.0) -> DataFrame:
+    """Baskets per region and band of basket value.
+
+    A basket's value is what its lines in the region were billed, returned ones
+    included; baskets without any amount are left out.  Bands are ``width`` wide
+    and hold their upper end: ``band_from < value <= band_to``, and 0 is in the
+    band from 0.  There is no top band.
+    """
+    baskets = fact.groupBy("geographic_region", "transaction_id").agg(F.sum(TOTAL).alias("value"))
+    # In whole cents, so that no rounding moves a basket over an edge.
+    cents, step = (F.col("value") * 100).cast("long"), round(width * 100)
+    below = F.when(cents == 0, F.lit(0)).otherwise(cents - 1 - F.pmod(cents - 1, F.lit(step)))
+    return (
+        baskets.where("value IS NOT NULL")
+        .groupBy("geographic_region", (below / 100).cast("double").alias("band_from"))
+        .agg(F.count("*").alias("baskets"), F.round(F.sum("value"), 2).cast("double").alias("basket_value"))
+        .select("geographic_region", "band_from", (F.col("band_from") + step / 100).alias("band_to"), "baskets", "basket_value")
+    )
+
+
 def membership_mix_by_region(customers: DataFrame) -> DataFrame:
     """Customers per region and exact membership level, and their share of
     the region's distinct customers."""

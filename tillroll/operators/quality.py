@@ -25,27 +25,26 @@ def _known(ids: DataFrame, key: str, flag: str) -> DataFrame:
     return ids.select(key).where(F.col(key).isNotNull()).distinct().withColumn(flag, F.lit(True))
 
 
-def validate_transactions(
-    raw: DataFrame, customers: DataFrame, products: DataFrame
-) -> DataFrame:
-    """Raw basket rows the job would drop or misprice, with every reason.
+def with_reasons(raw: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Raw basket rows with ``reasons``: why the job would drop or misprice each.
 
     ``customers`` and ``products`` are the loaded dimensions; a customer or
-    product is known when its id occurs there exactly.  Rows without a
-    reason are not listed; repeated rows are listed each time.
+    product is known when its id occurs there exactly.  A good row has none.
     """
-    rows = raw.withColumn("row_id", F.monotonically_increasing_id())
+    # Rows that agree in this key only share a list of unknown products, in which
+    # each row looks for its own items.
+    row_key = F.xxhash64("transaction_id", "customer_id", "date", "received_at")
     unknown_products = (
-        rows.select("row_id", F.explode("items.product_id").alias("product_id"))
+        raw.select(row_key.alias("row_key"), F.explode("items.product_id").alias("product_id"))
         .where(F.col("product_id").isNotNull())
         .join(_known(products, "product_id", "known"), "product_id", "left_anti")
-        .select("row_id")
-        .distinct()
-        .withColumn("has_unknown_product", F.lit(True))
+        .groupBy("row_key")
+        .agg(F.collect_set("product_id").alias("unknown_products"))
     )
     flagged = (
-        rows.join(_known(customers, "customer_id", "customer_known"), "customer_id", "left")
-        .join(unknown_products, "row_id", "left")
+        raw.withColumn("row_key", row_key)
+        .join(_known(customers, "customer_id", "customer_known"), "customer_id", "left")
+        .join(unknown_products, "row_key", "left")
     )
     items = F.col("items")
     reasons = _reasons(
@@ -57,14 +56,28 @@ def validate_transactions(
         (F.size(items) == 0, "empty_items"),
         (F.col("customer_id").isNotNull() & F.col("customer_known").isNull(), "unknown_customer"),
         (F.exists(items, lambda it: it["product_id"].isNull()), "null_product"),
-        (F.col("has_unknown_product").isNotNull(), "unknown_product"),
+        (F.arrays_overlap("items.product_id", "unknown_products"), "unknown_product"),
         (
             F.exists(items, lambda it: it["quantity"].isNull() | (it["quantity"] < 1)),
             "bad_quantity",
         ),
     )
-    out = flagged.select("transaction_id", "received_at", reasons.alias("reasons"))
-    return out.where(F.size("reasons") > 0)
+    return flagged.select(*raw.columns, reasons.alias("reasons"))
+
+
+def validate_transactions(
+    raw: DataFrame, customers: DataFrame, products: DataFrame, folder: str
+) -> tuple[DataFrame, DataFrame]:
+    """Part raw basket rows into good ones and a quarantine, stored in ``folder``.
+
+    Returns the good rows, unchanged, and the quarantined ones as
+    transaction_id, received_at and reasons.  Repeated rows stay repeated.
+    """
+    judged = with_reasons(raw, customers, products).withColumn("accepted", F.size("reasons") == 0)
+    judged.write.partitionBy("accepted").parquet(folder)
+    stored = raw.sparkSession.read.schema(judged.schema).parquet(folder)
+    bad = stored.where(~F.col("accepted")).select("transaction_id", "received_at", "reasons")
+    return stored.where("accepted").select(*raw.columns), bad
 
 
 def invalid_products(raw: DataFrame) -> DataFrame:
@@ -502,3 +515,32 @@ SELECT date_trunc('month', l.landing_day)::DATE AS month, count(*) AS returns,
 FROM landed l LEFT JOIN first_day f USING (transaction_id)
 GROUP BY 1
 """
+
+
+def refund_lag_by_product(returns: DataFrame, transactions: DataFrame) -> DataFrame:
+    """How long after purchase each product comes back.
+
+    ``returns`` are loaded return rows with ``received_at``.  A return is matched
+    when a basket of its id with a valid purchase day holds the product; of
+    several such baskets the earliest day counts.  One row per returned product:
+    its return rows, how many are matched, and the mean and largest number of
+    days from purchase to the return's landing (UTC) over the matched ones.
+    """
+    bought = (
+        transactions.select("transaction_id", purchase_day("date").alias("day"), F.explode("items.product_id").alias("product_id"))
+        .where("day IS NOT NULL AND product_id IS NOT NULL")
+        .groupBy("transaction_id", "product_id")
+        .agg(F.min("day").alias("day"))
+    )
+    lag = F.datediff(utc_day("received_at"), "day")
+    return (
+        returns.withColumnRenamed("return_product_id", "product_id")
+        .join(bought, ["transaction_id", "product_id"], "left")
+        .groupBy("product_id")
+        .agg(
+            F.count("*").alias("returns"),
+            F.count("day").alias("matched_returns"),
+            F.avg(lag).alias("avg_lag_days"),
+            F.max(lag).alias("max_lag_days"),
+        )
+    )

@@ -2,7 +2,8 @@
 
 Each function takes a session and the folder holding the retail tables
 (``<root>/<table>.parquet``, with the declared schemas in
-``source_schemas``) and returns the query's DataFrame without running it.
+``source_schemas``) and returns the query's DataFrame.  Queries that keep a
+table write it under the session's checkpoint folder first.
 """
 
 from __future__ import annotations
@@ -181,6 +182,10 @@ def distinct_customers_by_region_year(spark: SparkSession, root: str) -> DataFra
     return _analytics().distinct_customers_by_region_year(_fact(spark, root))
 
 
+def basket_price_bands(spark: SparkSession, root: str) -> DataFrame:
+    return _analytics().basket_price_bands(_fact(spark, root))
+
+
 def membership_mix_by_region(spark: SparkSession, root: str) -> DataFrame:
     return _analytics().membership_mix_by_region(tables.load_customers(spark, root))
 
@@ -217,11 +222,16 @@ def _quality():
 
 
 def validate_transactions(spark: SparkSession, root: str) -> DataFrame:
-    return _quality().validate_transactions(
+    """Write good and quarantined rows as a table, and list the quarantined ones."""
+    from tillroll.plans import storage
+
+    _, quarantined = _quality().validate_transactions(
         tables.read_raw(spark, root, "transactions"),
         tables.load_customers(spark, root),
         tables.load_products(spark, root),
+        storage.scratch_path(spark, "validated-baskets"),
     )
+    return quarantined
 
 
 def invalid_products(spark: SparkSession, root: str) -> DataFrame:
@@ -254,7 +264,10 @@ def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedupe_transactions(spark: SparkSession, root: str) -> DataFrame:
-    return _quality().dedupe_transactions(tables.read_raw(spark, root, "transactions"))
+    """Write the table without re-sent copies and read it back."""
+    from tillroll.plans import storage
+
+    return storage.stored(_quality().dedupe_transactions(tables.read_raw(spark, root, "transactions")), "baskets")
 
 
 def overlapping_promotions(spark: SparkSession, root: str) -> DataFrame:
@@ -295,9 +308,11 @@ def parse_landing_transactions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def landing_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Write the rejected lines to a quarantine table and read it back."""
+    from tillroll.plans import storage
     from tillroll.sources.landing import landing_rejects as rejects
 
-    return rejects(*_landing(spark, root))
+    return storage.stored(rejects(*_landing(spark, root)), "rejected-lines")
 
 
 def _stream_source(spark: SparkSession, root: str, name: str) -> str:
@@ -436,7 +451,7 @@ def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
 def weekly_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     from tillroll.operators import models
 
-    return models.weekly_demand_forecast(_fact(spark, root))
+    return models.weekly_demand_forecast(models.units_sold(_transactions(spark, root)))
 
 
 # --- the pricing job step by step -----------------------------------------------------
@@ -560,10 +575,18 @@ def sink_json(spark: SparkSession, root: str) -> DataFrame:
     return read_published(spark, out, "sales_agg_by_transactions_df", report.schema)
 
 
-def refund_lag_by_month(spark: SparkSession, root: str) -> DataFrame:
-    """Days from purchase to a return's landing, per landing month."""
+def _returns_with_arrival(spark: SparkSession, root: str) -> DataFrame:
     from tillroll.plans import incremental
 
     names = [f.name for f in _declared(spark, root)["return_products"].fields]
-    returns = incremental.loaded_with_arrival(tables.read_raw(spark, root, "return_products"), names)
-    return _quality().refund_lag_by_month(returns, tables.load_transactions(spark, root))
+    return incremental.loaded_with_arrival(tables.read_raw(spark, root, "return_products"), names)
+
+
+def refund_lag_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Days from purchase to a return's landing, per landing month."""
+    return _quality().refund_lag_by_month(_returns_with_arrival(spark, root), tables.load_transactions(spark, root))
+
+
+def refund_lag_by_product(spark: SparkSession, root: str) -> DataFrame:
+    """Days from purchase to a return's landing, per product."""
+    return _quality().refund_lag_by_product(_returns_with_arrival(spark, root), tables.load_transactions(spark, root))

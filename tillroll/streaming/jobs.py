@@ -13,6 +13,7 @@ replay.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
@@ -21,6 +22,7 @@ from tillroll.functions.dates import purchase_day, purchase_year
 from tillroll.functions.money import MONEY
 from tillroll.operators import pricing, reports
 from tillroll.operators.quality import utc_day
+from tillroll.plans.storage import exists
 from tillroll.sources.tables import RetailTables, drop_incomplete_rows
 
 STREAM_FACT_COLUMNS = [
@@ -192,29 +194,30 @@ def stream_daily_sales_watermark(
     A basket row counts only if its purchase day is at most ``delay_days``
     before the newest purchase day among rows that landed strictly earlier;
     later rows are dropped (and tallied).  The watermark is evaluated per
-    row, so the result does not depend on how rows fall into micro-batches.
+    row, so for files read in order of landing the result does not depend on
+    how they are cut into micro-batches.
     Each batch writes its partial sums to ``output/batch_id=N``.
     """
     spark = baskets.sparkSession
 
     def process(batch: DataFrame, batch_id: int) -> None:
         prior = None
-        if _has_partials(spark, output):
-            row = (
-                spark.read.parquet(output)
-                .where(F.col("batch_id") < batch_id)
-                .agg(F.max("max_day").alias("m"))
-                .first()
+        if exists(spark, output):
+            # With the schema given, a folder left by a stopped first write reads as empty.
+            earlier = spark.read.schema("max_day date, batch_id bigint").parquet(output)
+            prior = earlier.where(F.col("batch_id") < batch_id).agg(F.max("max_day")).first()[0]
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            (
+                _watermark_partials(batch, static, prior, delay_days)
+                .withColumn("batch_id", F.lit(batch_id))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("batch_id")
+                .parquet(output)
             )
-            prior = row["m"] if row else None
-        partial = _watermark_partials(batch, static, prior, delay_days)
-        (
-            partial.withColumn("batch_id", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(output)
-        )
+        finally:
+            batch.unpersist()
 
     query = (
         baskets.writeStream.option("checkpointLocation", checkpoint)
@@ -225,12 +228,6 @@ def stream_daily_sales_watermark(
     _await(query)
 
 
-def _has_partials(spark: SparkSession, output: str) -> bool:
-    from tillroll.plans.storage import exists
-
-    return exists(spark, output)
-
-
 def daily_sales_from_partials(spark: SparkSession, output: str) -> DataFrame:
     """The watermark job's result: one row per day with a counted row."""
     parts = spark.read.parquet(output)
