@@ -135,3 +135,18 @@ def test_upsert_does_not_depend_on_the_session_time_zone(spark, sf001):
         spark.conf.set("spark.sql.session.timeZone", before)
     want = q.priced_line_items(spark, sf001).select(*STREAM_FACT_COLUMNS).collect()
     assert as_bag(got) == as_bag(want)
+
+
+def test_a_merge_rewrites_only_months_with_returned_lines(spark, odd, scratch_dir):
+    dims, _, returns = _spend_inputs(spark, odd)
+    store = incremental.FactStore(spark, f"{scratch_dir}/fact", files_per_month=1)
+    store.build(dims, returns.limit(0), "2020-01-01")
+    line = store.read().where("month IS NOT NULL").orderBy("transaction_id", "product_id").first()
+    before = set(store.read().inputFiles())
+    one = returns.limit(1).select(
+        F.lit(line.transaction_id).alias("transaction_id"), F.lit(line.product_id).alias("return_product_id"), "received_at"
+    )
+    store.merge_returns(one, "2020-01-01", "2030-01-01")
+    replaced = before - set(store.read().inputFiles())
+    assert replaced and all(f"month={line.month}" in path for path in replaced)
+    assert store.read().where("is_returned").select("transaction_id", "product_id").distinct().count() == 1
