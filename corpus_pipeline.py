@@ -25,8 +25,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    return near_duplicates.without_near_duplicates(docs)
+    """One document of each group of near-duplicates, which share at least 80 % of their shingles."""
+    return near_duplicates.without_near_duplicates(docs, link_percent=80)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

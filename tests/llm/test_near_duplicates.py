@@ -19,7 +19,7 @@ def shingle_set(text):
     return frozenset(tuple(words[i : i + 5]) for i in range(len(words) - 4))
 
 
-def brute_force(rows):
+def brute_force(rows, percent):
     sets = {i: shingle_set(t) for i, t in rows}
     parent = {i: i for i in sets}
 
@@ -32,7 +32,7 @@ def brute_force(rows):
     for k, a in enumerate(ids):
         for b in ids[k + 1 :]:
             x, y = sets[a], sets[b]
-            if x and y and 100 * len(x & y) >= 85 * len(x | y):
+            if x and y and 100 * len(x & y) >= percent * len(x | y):
                 x, y = root(a), root(b)
                 parent[max(x, y)] = min(x, y)
     return {i: (len(sets[i]), root(i)) for i in ids}
@@ -57,11 +57,12 @@ def invented_rows():
     return list(enumerate(rows, start=3))
 
 
-def test_groups_equal_brute_force(spark):
+@pytest.mark.parametrize("percent", [85, 80])
+def test_groups_equal_brute_force(spark, percent):
     rows = invented_rows()
     docs = spark.createDataFrame([(i, t, "x", 0) for i, t in rows], "doc_id long, text string, root string, bucket int")
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_groups(docs).collect()}
-    assert got == brute_force(rows)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_groups(docs, percent).collect()}
+    assert got == brute_force(rows, percent)
 
 
 def test_odd_rows(spark):
