@@ -81,6 +81,16 @@ def test_mix_meets_targets(spark):
     assert source_mix.mixed_documents(docs).columns == docs.columns
 
 
+def test_repeats_of_a_source_are_spread_over_training(spark):
+    rows = [(i, "w " * 10, "a" if i < 20 else "b") for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = source_mix.mixed_documents(docs, weights=(1, 1), tilts=(0.0, 0.0), position="at").collect()
+    small = [r for r in got if r.source == "a"]
+    assert [r.at for r in got] == sorted(r.at for r in got)
+    assert [r.at for r in small] == pytest.approx([i / 60 for i in range(60)])
+    assert [r.doc_id for r in small[:20]] == [r.doc_id for r in small[20:40]] == [r.doc_id for r in small[40:]]
+
+
 def test_targets_stop_at_the_limit(spark):
     rows = [(0, "w " * 10, "a"), (1, "w " * 500, "b"), (2, "w " * 490, "c")]
     got = source_mix.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"))

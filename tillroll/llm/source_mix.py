@@ -4,7 +4,8 @@ Every source gets a share of all words by its weight, up to a number of repeats.
 Its documents stand in a random but fixed order and supply their words one after
 another, again from the start when the source is repeated. The source's demand
 at time t is the integral of its weight schedule, which rises or falls linearly. A
-document's position in training is the time at which demand reaches its first word.
+document's position in training is the time at which demand reaches its first word; each
+repeat of the source gives it another one.
 
 Only DataFrame functions are used. Running sums are taken in two steps (within
 blocks of a source, then over blocks), so a source that holds most rows is still
@@ -22,6 +23,7 @@ from tillroll.llm.tables import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 ROWS_PER_BLOCK = 10_000
+WEIGHTS, TILTS, REPEATS = (5, 2, 1), (-0.5, 0.0, 0.5), 3
 
 
 def _pick(values: Sequence[float], place: Column) -> Column:
@@ -50,7 +52,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[int], tilts: Sequence[flo
 
 
 def mix_sources(
-    docs: DataFrame, weights: Sequence[int] = (5, 2, 1), tilts: Sequence[float] = (-0.5, 0.0, 0.5), repeats: int = 3
+    docs: DataFrame, weights: Sequence[int] = WEIGHTS, tilts: Sequence[float] = TILTS, repeats: int = REPEATS
 ) -> DataFrame:
     """One row per document, in order of position: doc_id, size, source_size, target, taken, position.
 
@@ -58,9 +60,21 @@ def mix_sources(
     code point, null last; a tilt of -1 to 1 moves a source to the start or the end of
     training. size counts the document's words and taken those the mix takes, repeats
     counted. The taken words of a source add up to its target, rounded: only its last document
-    can be taken in part. position is from 0 to 1, null for documents that are not taken (all
-    without words, for instance). Each repeated row counts as a document.
+    can be taken in part. position is from 0 to 1, that of the first repeat; it is null for documents
+    that are not taken (all without words, for instance). Each repeated row counts as a document.
     """
+    taken = sum((_taken(lap) for lap in range(repeats)), F.lit(0)).cast("long")
+    position = F.when(F.col("taken") > 0, _position(0))
+    return (
+        _placed(docs, weights, tilts, repeats)
+        .withColumn("taken", taken)
+        .select("doc_id", "size", "source_size", "target", "taken", position.alias("position"))
+        .orderBy(F.col("position").asc_nulls_last(), "doc_id")
+    )
+
+
+def _placed(docs: DataFrame, weights: Sequence[int], tilts: Sequence[float], repeats: int) -> DataFrame:
+    """One row per document: doc_id, size, source_size, target, tilt, and start, the words of its source before it."""
     words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     sizes = stored(docs.select("doc_id", "source", words.alias("size")), "sizes")
     sources = stored(source_targets(sizes, weights, tilts, repeats), "sources")
@@ -76,19 +90,19 @@ def mix_sources(
     within = Window.partitionBy("source", "block").orderBy("draw", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
     sizes = sizes.withColumn("start", F.coalesce(F.sum("size").over(within), F.lit(0)))
     same = sizes["source"].eqNullSafe(starts["source"]) & (sizes["block"] == starts["block"])
-    placed = sizes.join(starts, same).select(
+    return sizes.join(starts, same).select(
         "doc_id", "size", "source_size", "target", "tilt", (F.col("block_start") + F.col("start")).alias("start")
     )
-    demand = F.round("target").cast("long")
-    taken = sum(
-        (F.greatest(F.lit(0), F.least("size", demand - F.col("source_size") * lap - F.col("start"))) for lap in range(repeats)), F.lit(0)
-    ).cast("long")
-    position = F.when(F.col("taken") > 0, _time_of(F.col("start") / F.col("target"), F.col("tilt")))
-    return (
-        placed.withColumn("taken", taken)
-        .select("doc_id", "size", "source_size", "target", "taken", position.alias("position"))
-        .orderBy(F.col("position").asc_nulls_last(), "doc_id")
-    )
+
+
+def _taken(lap: int) -> Column:
+    """Words that are taken of a document when its source is gone through for the (lap + 1)th time."""
+    left = F.round("target").cast("long") - F.col("source_size") * lap - F.col("start")
+    return F.greatest(F.lit(0), F.least("size", left))
+
+
+def _position(lap: int) -> Column:
+    return _time_of((F.col("start") + F.col("source_size") * lap) / F.col("target"), F.col("tilt"))
 
 
 def _time_of(share: Column, tilt: Column) -> Column:
@@ -98,16 +112,25 @@ def _time_of(share: Column, tilt: Column) -> Column:
     return F.when(F.abs(tilt) < 1e-9, share).otherwise((root - linear) / (2 * tilt)) + F.lit(0.0)
 
 
-def mixed_documents(docs: DataFrame, **options) -> DataFrame:
+def mixed_documents(
+    docs: DataFrame,
+    weights: Sequence[int] = WEIGHTS,
+    tilts: Sequence[float] = TILTS,
+    repeats: int = REPEATS,
+    position: str | None = None,
+) -> DataFrame:
     """The rows of `docs` as often as the mix takes them, in training order, with the same columns.
 
-    Copies are whole. A part of a copy counts as one if it is at least half of it or the
-    only one of its document.
+    Each copy stands at its own position, so a repeated source lasts as long as its schedule
+    asks. Copies are whole. A part of a copy counts as one if it is at least half of it or the
+    only one of its document. `position` names a column to add with each copy's position, for
+    readers that don't keep the order of rows.
     """
-    copies = F.greatest(F.lit(1), F.round(F.max(F.col("taken") / F.col("size")))).cast("int")
-    plan = mix_sources(docs, **options).filter("taken > 0").groupBy("doc_id")
-    plan = plan.agg(copies.alias("copies"), F.min("position").alias("position"))
+    laps = [F.when((_taken(lap) > 0) & ((2 * _taken(lap) >= F.col("size")) | F.lit(lap == 0)), _position(lap)) for lap in range(repeats)]
+    plan = _placed(docs, weights, tilts, repeats).select("doc_id", *(x.alias(f"lap{lap}") for lap, x in enumerate(laps)))
+    plan = plan.groupBy("doc_id").agg(*(F.min(f"lap{lap}").alias(f"lap{lap}") for lap in range(repeats))).filter("lap0 IS NOT NULL")
     rows = docs.select("doc_id", F.struct("*").alias("row"))
     rows = rows.join(plan, rows["doc_id"].eqNullSafe(plan["doc_id"]))
-    copy = F.explode(F.sequence(F.lit(1), "copies")).alias("copy")
-    return rows.select("row", "position", copy).sort("position", "copy").select("row.*")
+    copies = F.explode(F.array_compact(F.array(*(f"lap{lap}" for lap in range(repeats))))).alias("position")
+    added = [F.col("position").alias(position)] if position else []
+    return rows.select("row", copies).sort("position", "row.doc_id").select("row.*", *added)
