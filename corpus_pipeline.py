@@ -35,14 +35,15 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them, in training order."""
-    return source_mix.mixed_documents(docs)
+    """Documents as often as the mix of sources takes them, with the position of each in training."""
+    return source_mix.mixed_documents(docs, position="position")
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token files of all documents, and what they hold: doc_id, start, n_tokens, ids_crc32."""
+    """Token files of all documents in training order, and what they hold: doc_id, start, n_tokens, ids_crc32."""
     target = scratch_path(spark, "training-set")
-    token_files.write_token_files(docs, target, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), END_ID)
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    token_files.write_token_files(docs, target, tokenizer, END_ID, order=("position", "doc_id"))
     return token_files.token_digests(spark, target)
 
 

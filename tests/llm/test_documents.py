@@ -50,6 +50,15 @@ def test_token_files_round_trip(spark, docs, scratch_dir):
     assert sorted(r.doc_id for r in token_files.read_token_files(spark, folder, [7, 3, 99]).collect()) == [3, 7]
 
 
+def test_token_files_keep_a_given_order(spark, scratch_dir):
+    rows = [(i % 20, f"text {i % 20}", (i * 37 % 60) / 60) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, position double").repartition(3)
+    folder = f"file://{scratch_dir}/tokens"
+    token_files.write_token_files(docs, folder, tokenizer("word_bpe_49k.json")[0], 1, order=("position", "doc_id"))
+    got = token_files.read_token_files(spark, folder).orderBy("start").collect()
+    assert [r.doc_id for r in got] == [r[0] for r in sorted(rows, key=lambda r: r[2])]
+
+
 def test_damaged_token_file_is_noticed(spark, docs, scratch_dir):
     folder = f"file://{scratch_dir}/tokens"
     name = token_files.write_token_files(docs, folder, tokenizer("word_bpe_49k.json")[0], 1).first().file

@@ -1,6 +1,7 @@
 """Token ids in binary files from which single documents can be read.
 
-A file holds the documents of one range of doc_id in ascending order:
+A file holds the documents of one range of the order they are written in, by doc_id or in
+training order:
 
     one zstandard frame per document: its token ids, 32-bit little-endian
     one skippable frame: the doc_ids, 64-bit little-endian (-2**63 for null)
@@ -18,7 +19,7 @@ import json
 import re
 import struct
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -113,12 +114,13 @@ def _skippable(magic: int, content: bytes) -> bytes:
     return struct.pack("<II", magic, len(content)) + content
 
 
-def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int) -> DataFrame:
+def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int, order: Sequence[str] = ("doc_id", "text")) -> DataFrame:
     """Encode every whole text, append `end_id`, write the files and return the table of files.
 
     `docs` has doc_id and text; null text counts as empty. `folder` is a new folder in a
     file system that all executors reach. `tokenizer` is the path of a tokenizers file that
-    drops white space. Rows that repeat a doc_id are all written, in order of their text; a null
+    drops white space. `order` names the columns that documents are sorted by, over all files.
+    Rows that repeat a doc_id are all written, by default in order of their text; a null
     doc_id comes first. An empty table gives an empty table of files.
     """
 
@@ -153,8 +155,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
         out.close()
         yield pa.RecordBatch.from_pylist([{"part": part, "file": name, "documents": len(ids), "tokens": tokens}])
 
-    ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    ordered.mapInArrow(write, _FILES).write.parquet(f"{folder}/files")
+    others = [name for name in order if name not in ("doc_id", "text")]
+    ordered = docs.select(F.col("doc_id").cast("long"), "text", *others).repartitionByRange(order[0]).sortWithinPartitions(*order)
+    ordered.select("doc_id", "text").mapInArrow(write, _FILES).write.parquet(f"{folder}/files")
     return docs.sparkSession.read.schema(_FILES).parquet(f"{folder}/files")
 
 
@@ -194,7 +197,7 @@ class TokenFile:
 
 
 def read_token_files(spark: SparkSession, folder: str, doc_ids: list[int] | None = None) -> DataFrame:
-    """Documents of the files in ascending doc_id order per file: doc_id, start, ids.
+    """Documents of the files in the order they were written in: doc_id, start, ids.
 
     start counts the ids of all documents before this one, and ids holds the 32-bit
     little-endian token ids. With `doc_ids` (a short list), only those documents'
