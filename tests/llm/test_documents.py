@@ -115,3 +115,16 @@ def test_benchmark_passages_with_replaced_words(spark):
     got = sorted(map(tuple, decontamination.benchmark_overlaps(docs, benchmark).collect()))
     assert got == [(0, 1, 1, 30, 30), (1, 1, 0, 30, 28), (5, 2, 0, 5, 5)]
     assert sorted(r.doc_id for r in decontamination.without_benchmark(docs, benchmark).collect() if r.doc_id is not None) == [2, 3, 4, 6]
+
+
+def test_benchmark_items_with_any_word_replaced(spark):
+    item = [f"word{i}" for i in range(15)]
+    long_item = [f"term{i}" for i in range(40)]
+    texts = [" ".join(["before", *item[:i], "other", *item[i + 1 :], "after"]) for i in range(15)]
+    texts.append(" ".join("other" if i % 5 == 4 else w for i, w in enumerate(long_item)))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(long_item))], "item_id long, text string")
+    got = {r.doc_id: r for r in decontamination.benchmark_overlaps(docs, benchmark).collect()}
+    assert sorted(got) == list(range(16))
+    assert all(r.words >= 13 and 5 * r.equal_words >= 4 * r.words for r in got.values())
+    assert (got[15].words, got[15].equal_words) == (40, 32)

@@ -95,14 +95,26 @@ def best_overlap(equal: np.ndarray) -> tuple[int, int]:
     return int(np.flatnonzero(score[: end + 1] == score[: end + 1].min())[-1]), end
 
 
+def longest_alike(equal: np.ndarray) -> tuple[int, int]:
+    """Bounds of the longest run in which at least 80 % of the words are equal."""
+    score = np.concatenate([[0], np.cumsum(np.where(equal, 1, -4))])
+    highest_after = np.maximum.accumulate(score[::-1])[::-1]
+    ends = np.searchsorted(-highest_after, -score, "right") - 1
+    begin = int((ends - np.arange(len(score))).argmax())
+    return begin, int(ends[begin])
+
+
 def _overlaps(block: Block, words: Words) -> Iterator[tuple[int, int, int, int, int]]:
     for text, item, at in block.hits(words):
         begin, end = words.first[text], words.first[text + 1]
         wanted = block.words[item]
         low, high = max(at, begin), min(at + len(wanted), end)
         equal = words.hashes[low:high] == wanted[low - at : high - at]
+        least = min(LEAST_OVERLAP, len(wanted))
         a, b = best_overlap(equal)
-        if b - a >= min(LEAST_OVERLAP, len(wanted)):
+        if b - a < least:
+            a, b = longest_alike(equal)
+        if b - a >= least:
             yield text, block.ids[item], int(low + a - begin), b - a, int(equal[a:b].sum())
 
 
