@@ -45,3 +45,13 @@ def test_main_text():
     <script>var a = "<p>no</p>";</script><aside>More, and more.</aside><footer>(c)</footer>"""
     assert html_text.main_text(page) == "A & B\n\nFirst, with bold text.\n\nSecond one; it is longer, and it ends."
     assert [html_text.main_text(x) for x in ("", "<", "<p", "<nav>a</nav>", "plain  text")] == ["", "<", "", "", "plain text"]
+
+
+def test_names_of_wrappers_do_not_hide_the_article():
+    article = "<h1>Title</h1><p>First, with some text; and more of it.</p><p>Second one, which is longer, and it ends.</p>"
+    around = '<div class="sidebar"><p>Other news, in short.</p></div>'
+    remarks = f'<div id="comments">{"<article class=comment><p>I disagree, strongly, and at length; really.</p></article>" * 9}</div>'
+    text = "Title\n\nFirst, with some text; and more of it.\n\nSecond one, which is longer, and it ends."
+    for tag, names in (("div", "class='content has-sidebar'"), ("div", "id='main-no-sidebar'"), ("article", "class='post social'"), ("div", "class=post")):
+        assert html_text.main_text(f"<body><{tag} {names}>{article}{around}</{tag}>{remarks}</body>") == text
+        assert html_text.main_text(f"<body><{tag} {names}>{article}{around}{remarks}</{tag}></body>") == text

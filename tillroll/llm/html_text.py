@@ -4,7 +4,8 @@ A page is read as blocks of text, each with the path of elements from the root t
 with one path look alike and are judged together: long texts with much punctuation mark an
 article, short ones a menu. Text length and punctuation per path are smoothed over
 neighbouring blocks, fused, and compared with a threshold from the page itself. Elements that
-say what they are (navigation, forms, adverts, comments and so on) never count as content.
+say what they are (navigation, forms, adverts, comments and so on) never count as content. A
+class or id says so only on a part of the page: around the article, "has-sidebar" is a layout.
 """
 
 from __future__ import annotations
@@ -43,6 +44,8 @@ CLOSES = {
     "td": ({"td", "th"}, {"tr", "table"}),
     "th": ({"td", "th"}, {"tr", "table"}),
 }
+#: Names of what readers write, which can be longer than the article.
+COMMENT_NAMES = frozenset("comment comments disqus replies".split())
 PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？]")
 SMOOTHING = np.exp(-0.5 * np.arange(-2, 3) ** 2)
 THRESHOLD = 0.2
@@ -55,15 +58,16 @@ _WORD = re.compile(r"[a-z]+")
 
 
 class _Element:
-    __slots__ = ("apart", "parent", "path", "tag")
+    __slots__ = ("apart", "comments", "named", "parent", "path", "tag")
 
     def __init__(self, tag: str, names: str, parent: _Element | None):
         self.tag, self.parent = tag, parent
         self.path = f"{parent.path}/{tag}{'.' + names if names else ''}" if parent else ""
         inside = parent is not None and parent.within("article", "main")
-        self.apart = parent is not None and (
-            parent.apart or tag in APART or tag == "header" and not inside or tag not in ("html", "body") and not APART_NAMES.isdisjoint(_WORD.findall(names))
-        )
+        self.apart = parent is not None and (parent.apart or tag in APART or tag == "header" and not inside)
+        words = _WORD.findall(names) if parent and tag not in ("html", "body") else ()
+        self.named = not APART_NAMES.isdisjoint(words)
+        self.comments = parent is not None and parent.comments or not COMMENT_NAMES.isdisjoint(words)
 
     def within(self, *tags: str) -> bool:
         element = self
@@ -126,6 +130,39 @@ def _path_scores(found: list[tuple[_Element, str]]) -> np.ndarray:
     return np.sqrt(length * punctuation)
 
 
+def _path_means(found: list[tuple[_Element, str]]) -> dict[str, float]:
+    by_path = defaultdict(list)
+    for (element, _), score in zip(found, _path_scores(found), strict=True):
+        by_path[element.path].append(score)
+    return {path: float(np.mean(values)) for path, values in by_path.items()}
+
+
+def _without_named_parts(found: list[tuple[_Element, str]]) -> list[tuple[_Element, str]]:
+    """Blocks outside the elements whose names set them apart.
+
+    Names don't count on an element that is or holds `main`, or whose inner elements hold most
+    of the text on high-ratio paths. Comments only count as such text where there is no other.
+    """
+    lines = [_ancestors(element) for element, _ in found]
+    if not any(x.named for line in lines for x in line):
+        return found
+    means = _path_means(found)
+    least = THRESHOLD * max(means.values())
+    rich = [(line, len(text)) for line, (element, text) in zip(lines, found, strict=True) if means[element.path] >= least]
+    rich = [x for x in rich if not x[0][0].comments] or rich
+    held, around_main = defaultdict(int), set()
+    for line, size in rich:
+        for x in line if line[0].tag == "article" else line[1:]:
+            held[id(x)] += size
+    for line in lines:
+        last = max((i for i, x in enumerate(line) if x.tag == "main"), default=None)
+        if last is not None:
+            around_main.update(map(id, line[last:]))
+    most = sum(size for _, size in rich) / 2
+    parts = {id(x) for line in lines for x in line if x.named and held[id(x)] <= most and id(x) not in around_main}
+    return [x for x, line in zip(found, lines, strict=True) if parts.isdisjoint(map(id, line))]
+
+
 def main_text(html: str) -> str:
     """The article's blocks in page order, joined by an empty line.
 
@@ -133,13 +170,10 @@ def main_text(html: str) -> str:
     other paths, such as headings, are kept if they lie in the innermost element that holds all
     content.
     """
-    found = [x for x in blocks(html) if not x[0].apart]
+    found = _without_named_parts([x for x in blocks(html) if not x[0].apart])
     if not found:
         return ""
-    scores, by_path = _path_scores(found), defaultdict(list)
-    for (element, _), score in zip(found, scores, strict=True):
-        by_path[element.path].append(score)
-    means = {path: float(np.mean(values)) for path, values in by_path.items()}
+    means = _path_means(found)
     least = THRESHOLD * max(means.values())
     content = [element for element, _ in found if means[element.path] >= least]
     shared = _ancestors(content[0].parent or content[0])
