@@ -38,6 +38,19 @@ def test_toxicity_of_held_out_text():
     assert 0 <= model.score(b"") <= 1 and 0 <= toxicity.fit([], [], 0.0).score(b"a") <= 1
 
 
+def test_toxicity_by_words_that_only_toxic_texts_repeat():
+    """The rude word is invented for the test; every eighth ordinary text holds it once."""
+    rng = random.Random(6)
+    rows = [(invented(rng, "aa", 60).split(), i % 4 == 0) for i in range(800)]
+    for i, (words, toxic) in enumerate(rows):
+        for place in rng.sample(range(60), 5 if toxic else i % 8 == 1):
+            words[place] = "grumblefritz"
+    texts, labels = [" ".join(w) for w, _ in rows], [int(t) for _, t in rows]
+    model = toxicity.fit(texts[:600], labels[:600], 0.25)
+    right = sum((model.score(t.encode()) >= 0.7) == bool(y) for t, y in zip(texts[600:], labels[600:], strict=True))
+    assert right >= 190
+
+
 def test_main_text():
     page = """<html><head><title>T</title><style>p{}</style></head><body><header>Site</header><nav><a href=x>Home</a></nav>
     <div class="cookie-notice">We use cookies, sorry.</div><main><h1>A &amp; B</h1><div class=post><p>First, with <b>bold</b>

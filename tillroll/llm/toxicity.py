@@ -1,21 +1,24 @@
 """Toxicity of texts by compression distance to two zstandard dictionaries.
 
-One dictionary is trained on ordinary text, the other on the words that mark toxic
+One dictionary is trained on ordinary text, the others hold words that mark toxic
 text. Each window of a few words is compressed with the ordinary dictionary alone and
-with both. Where the second result is shorter, the window resembles toxic text. How often
-and how much this happens in a text becomes a probability by a logistic curve fitted
-to labelled texts.
+together with either of the others. Where the second result is shorter, the window resembles
+toxic text. How often and how much this happens in a text becomes a probability by a
+logistic curve fitted to labelled texts.
 
 Words mark toxic text when they hold a piece (5 to 7 bytes) that is common in toxic texts of
-the training sample and a hundred times rarer in ordinary ones. Other words of
-toxic texts say nothing and would only blur the distance.
+the training sample and a hundred times rarer in ordinary ones. Some pieces are found in
+ordinary texts too, but toxic ones repeat them; their words have a dictionary of their own, as
+one of them says little and several say much. Other words of toxic texts say nothing
+and would only blur the distance.
 """
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import lru_cache
 
 import numpy as np
@@ -29,6 +32,7 @@ WINDOW_WORDS = 5
 TOXIC_BYTES, ORDINARY_BYTES = 1024, 12288
 PIECE_BYTES = (5, 6, 7)
 LEAST_SHARE, CONTRAST = 0.03, 100
+REPEATS, REPEAT_CONTRAST, REPEATED_BYTES = (2, 3), 30, 4096
 GAINS = range(2, 9)
 SAMPLE_TEXTS = 3000
 
@@ -58,23 +62,27 @@ def _train(size: int, samples: list[bytes]) -> bytes:
 class ToxicityModel:
     toxic: bytes
     ordinary: bytes
+    repeated: bytes
     weights: tuple[float, ...] = ()
 
     def features(self, text: bytes) -> np.ndarray:
-        """How many windows gain at least so many bytes by the toxic dictionary, and how many there are."""
-        one, both = _compressors(self.toxic, self.ordinary)
+        """How many windows gain at least so many bytes by each toxic dictionary, and how many there are."""
+        one, *others = _compressors(self.toxic, self.ordinary, self.repeated)
         windows = _windows(_words(text))
-        gains = np.array([len(one(w)) - len(both(w)) for w in windows], np.int64)
-        counts = np.array([np.count_nonzero(gains >= g) for g in GAINS], float)
-        size = np.log1p(len(windows))
-        return np.concatenate([[1.0, size], np.log1p(counts), np.sqrt(counts / max(1, len(windows)))])
+        plain = np.array([len(one(w)) for w in windows], np.int64)
+        found = [1.0, np.log1p(len(windows))]
+        for other in others:
+            gains = plain - np.array([len(other(w)) for w in windows], np.int64)
+            counts = np.array([np.count_nonzero(gains >= g) for g in GAINS], float)
+            found += [*np.log1p(counts), *np.sqrt(counts / max(1, len(windows)))]
+        return np.array(found)
 
     def score(self, text: bytes) -> float:
         return float(1 / (1 + np.exp(-np.clip(self.features(text) @ np.array(self.weights), -30, 30))))
 
 
 @lru_cache(maxsize=2)
-def _compressors(toxic: bytes, ordinary: bytes):
+def _compressors(toxic: bytes, ordinary: bytes, repeated: bytes):
     parameters = zstandard.ZstdCompressionParameters(
         window_log=13, chain_log=12, hash_log=12, search_log=4, min_match=3, target_length=64, strategy=zstandard.STRATEGY_BTLAZY2, write_content_size=0
     )
@@ -82,10 +90,42 @@ def _compressors(toxic: bytes, ordinary: bytes):
         zstandard.ZstdCompressor(
             compression_params=parameters, dict_data=zstandard.ZstdCompressionDict(content or b" " * 8, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         ).compress
-        for content in (ordinary, toxic + ordinary)
+        for content in (ordinary, toxic + ordinary, ordinary + repeated)
     )
 
 
+def _marks(toxic: list[bytes], ordinary: list[bytes]) -> tuple[set[bytes], set[bytes]]:
+    """Pieces that mark toxic texts where they occur, and others that do where they are repeated."""
+    least = max(3, LEAST_SHARE * len(toxic))
+    found: list[dict[int, Counter]] = []
+    for texts in (toxic, ordinary):
+        counts = {times: Counter() for times in (1, *REPEATS)}
+        for text in texts:
+            pieces = Counter()
+            for word, n in Counter(_words(text)).items():
+                for piece in _pieces(word) if not found else _pieces(word) & common:
+                    pieces[piece] += n
+            for times, count in counts.items():
+                count.update(p for p, n in pieces.items() if n >= times)
+        if not found:
+            common = {p for p, n in counts[1].items() if n >= least}
+        found.append(counts)
+
+    def rarer(times: int, contrast: int) -> set[bytes]:
+        here, there = found[0][times], found[1][times]
+        return {p for p in common if here[p] >= least and here[p] / len(toxic) >= contrast * there[p] / max(1, len(ordinary))}
+
+    marks = rarer(1, CONTRAST)
+    return marks, set().union(*(rarer(times, REPEAT_CONTRAST) for times in REPEATS)) - marks
+
+
+def _common_words(texts: list[bytes], marks: set[bytes]) -> bytes:
+    """Words with a mark that several texts hold, the most common last, where matches cost least."""
+    found = Counter(w for text in texts for w in {w.strip(b".,;:!?") for w in _words(text)} if not marks.isdisjoint(_pieces(w)))
+    words = sorted((n, w) for w, n in found.items() if n > 1)
+    return b"".join(b" " + w + b" " for _, w in words)[-REPEATED_BYTES:]
+
+
 def _logistic(rows: np.ndarray, labels: np.ndarray, weight: np.ndarray) -> np.ndarray:
     """Weighted logistic regression with a small ridge, by Newton's method."""
     beta, ridge = np.zeros(rows.shape[1]), np.diag([1e-6, *[0.3] * (rows.shape[1] - 1)])
@@ -100,28 +140,25 @@ def _logistic(rows: np.ndarray, labels: np.ndarray, weight: np.ndarray) -> np.nd
 
 
 def fit(texts: Sequence[str | None], toxic: Sequence[int], toxic_rate: float) -> ToxicityModel:
-    """Train both dictionaries on half of the texts of either label and the curve on the other half.
+    """Train the dictionaries on half of the texts of either label and the curve on the other half.
 
     `toxic_rate` is the share of toxic texts in general; the sample may hold another one.
     """
     content = [(text or "").encode() for text in texts]
     labels = np.array(toxic, bool)
     trained, rest = (np.sort(np.concatenate([np.flatnonzero(labels == x)[half::2] for x in (0, 1)])).tolist() for half in (0, 1))
-    found: tuple[Counter, Counter] = (Counter(), Counter())
-    for i in trained:
-        found[int(labels[i])].update(set().union(*map(_pieces, set(_words(content[i])))))
-    toxic_texts, ordinary_texts = max(1, labels[trained].sum()), max(1, (~labels[trained]).sum())
-    least = max(3, LEAST_SHARE * toxic_texts)
-    marks = {p for p, n in found[1].items() if n >= least and n / toxic_texts >= CONTRAST * found[0][p] / ordinary_texts}
-    marked = [b" ".join(w for w in _words(content[i]) if not marks.isdisjoint(_pieces(w))) for i in trained if labels[i]]
-    ordinary = [w for i in trained if not labels[i] for w in _windows(_words(content[i]))[::8]]
-    model = ToxicityModel(_train(TOXIC_BYTES, [m for m in marked if m]), _train(ORDINARY_BYTES, ordinary))
+    toxic_texts = [content[i] for i in trained if labels[i]]
+    marks, repeated = _marks(toxic_texts, [content[i] for i in trained if not labels[i]])
+    marked = [b" ".join(w for w in _words(text) if not marks.isdisjoint(_pieces(w))) for text in toxic_texts]
+    any_mark = re.compile(b"|".join(map(re.escape, sorted(marks | repeated))) or b"(?!)")
+    ordinary = [w for i in trained if not labels[i] for w in _windows(_words(content[i]))[::8] if not any_mark.search(w)]
+    model = ToxicityModel(_train(TOXIC_BYTES, [m for m in marked if m]), _train(ORDINARY_BYTES, ordinary), _common_words(toxic_texts, repeated))
     if not rest:
-        return ToxicityModel(model.toxic, model.ordinary, (-30.0,) + (0.0,) * (len(model.features(b"")) - 1))
+        return replace(model, weights=(-30.0,) + (0.0,) * (len(model.features(b"")) - 1))
     share = labels[rest].mean()
     weight = np.where(labels[rest], toxic_rate / max(share, 1e-9), (1 - toxic_rate) / max(1 - share, 1e-9))
     beta = _logistic(np.array([model.features(content[i]) for i in rest]), labels[rest].astype(float), weight)
-    return ToxicityModel(model.toxic, model.ordinary, tuple(beta.tolist()))
+    return replace(model, weights=tuple(beta.tolist()))
 
 
 def fit_on_tables(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> ToxicityModel:
