@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import decontamination, html_text, language_id, near_duplicates, repeated_passages, source_mix, token_counts, token_files, toxicity
+from tillroll.llm import decontamination, html_text, language_id, near_duplicates, repeated_passages, similarity_join, source_mix, token_counts, token_files, toxicity
 from tillroll.llm import exact_duplicates as exact
 from tillroll.plans.storage import scratch_path
 
@@ -86,3 +86,8 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates of each document."""
     return near_duplicates.near_duplicate_groups(_table(spark, folder, "documents"))
+
+
+def similar_text_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of each document among texts that share 90 % of their three-word shingles."""
+    return similarity_join.similar_texts(_table(spark, folder, "documents"))
