@@ -1,7 +1,9 @@
 """Exact duplicates, token files and counts, source mix and decontamination on small tables."""
 
 import hashlib
+import itertools
 import os
+import random
 import struct
 
 import pytest
@@ -113,8 +115,8 @@ def test_benchmark_passages_with_replaced_words(spark):
     docs = spark.createDataFrame([*enumerate(texts), (None, texts[0])], "doc_id long, text string")
     benchmark = spark.createDataFrame([(1, " ".join(item)), (2, "Short item of five words."), (3, None), (4, "x y")], "item_id long, text string")
     got = sorted(map(tuple, decontamination.benchmark_overlaps(docs, benchmark).collect()))
-    assert got == [(0, 1, 1, 30, 30), (1, 1, 0, 30, 28), (5, 2, 0, 5, 5)]
-    assert sorted(r.doc_id for r in decontamination.without_benchmark(docs, benchmark).collect() if r.doc_id is not None) == [2, 3, 4, 6]
+    assert got == [(0, 1, 1, 30, 30), (1, 1, 0, 30, 28), (5, 2, 0, 5, 5), (6, 2, 0, 5, 4)]
+    assert sorted(r.doc_id for r in decontamination.without_benchmark(docs, benchmark).collect() if r.doc_id is not None) == [2, 3, 4]
 
 
 def test_benchmark_items_with_any_word_replaced(spark):
@@ -128,3 +130,32 @@ def test_benchmark_items_with_any_word_replaced(spark):
     assert sorted(got) == list(range(16))
     assert all(r.words >= 13 and 5 * r.equal_words >= 4 * r.words for r in got.values())
     assert (got[15].words, got[15].equal_words) == (40, 32)
+
+
+def agreeing(item, text):
+    """Whether 13 words in a row, or the whole item, agree with the text in at least 80 % at any alignment."""
+    least = min(13, len(item))
+    for shift in range(-len(item), len(text)):
+        same = [text[i + shift] == word if 0 <= i + shift < len(text) else None for i, word in enumerate(item)]
+        for a in range(len(item)):
+            for b in range(a + least, len(item) + 1):
+                if None not in same[a:b] and 5 * sum(same[a:b]) >= 4 * (b - a):
+                    return True
+    return False
+
+
+def test_overlaps_equal_those_of_every_alignment(spark):
+    """Every way to replace one to three words of short items, and random changes in longer ones."""
+    draw = random.Random(3)
+    items = {n: [f"w{n}x{i}" for i in range(n)] for n in (4, 5, 7, 9, 10, 12, 13, 14, 22)}
+    texts = []
+    for n, item in items.items():
+        ways = [x for k in (0, 1, 2, 3) for x in itertools.combinations(range(n), k)]
+        ways = ways if n <= 13 else draw.sample(ways, 60) + [tuple(draw.sample(range(n), 4)) for _ in range(60)]
+        for way in ways:
+            words = ["other" if i in way else word for i, word in enumerate(item)]
+            texts.append((n, ["before"] * draw.randrange(3) + words + ["after"] * draw.randrange(3)))
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, (_, words) in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in decontamination.benchmark_overlaps(docs, benchmark).collect()}
+    assert got == {(i, n) for i, (n, words) in enumerate(texts) if n >= 5 and agreeing(items[n], words)}

@@ -51,6 +51,33 @@ def test_toxicity_by_words_that_only_toxic_texts_repeat():
     assert right >= 190
 
 
+def test_more_labels_find_more_toxic_texts():
+    """Rude words are invented for the test; each toxic text holds two of sixty."""
+    rng = random.Random(9)
+    rude = [f"grum{a}{b}" for a in ("blef", "pelk", "dort", "zwim", "quon", "hask") for b in ("a", "itz", "olo", "urr", "en", "ask", "iff", "ops", "ym", "elk")]
+    rows = [(invented(rng, "aa", rng.randrange(5, 120)).split(), i % 4 == 0) for i in range(2400)]
+    for words, toxic in rows:
+        for word in rng.sample(rude, 2 if toxic else 0):
+            words[rng.randrange(len(words))] = word
+    texts, labels = [" ".join(w) for w, _ in rows], [int(t) for _, t in rows]
+    held = [t.encode() for t, y in zip(texts[1600:], labels[1600:], strict=True) if y]
+    clean = [t.encode() for t, y in zip(texts[1600:], labels[1600:], strict=True) if not y]
+    found, wrong = zip(*((sum(m.score(t) >= 0.7 for t in held) / len(held), sum(m.score(t) >= 0.7 for t in clean) / len(clean))
+                         for m in (toxicity.fit(texts[:n], labels[:n], 0.25) for n in (200, 600, 1600))), strict=True)
+    assert found[0] <= found[1] + 0.02 and found[1] <= found[2] + 0.02 and found[2] > 0.95 and max(wrong) < 0.02
+
+
+def test_toxicity_of_tables(spark):
+    """Labels for rows that are missing, null, or without text are no obstacle; no label at all scores near 0."""
+    docs = spark.createDataFrame([(1, None, "x"), (2, "", "x"), (2, "twice the id", "y"), (None, "no id", "z"), (3, "a" * 40000, "x")], "doc_id long, text string, score string")
+    labels = spark.createDataFrame([(1, 1), (2, 0), (3, None), (9, 1), (None, 1)], "doc_id long, toxic int")
+    model = toxicity.fit_on_tables(docs, labels)
+    rows = toxicity.toxicity_scores(docs, model).collect()
+    assert len(rows) == 5 and all(0 <= r.score <= 1 for r in rows)
+    untrained = toxicity.fit_on_tables(docs, labels.limit(0))
+    assert toxicity.without_toxic(docs, untrained).count() == 5 and toxicity.toxicity_scores(docs.limit(0), model).count() == 0
+
+
 def test_main_text():
     page = """<html><head><title>T</title><style>p{}</style></head><body><header>Site</header><nav><a href=x>Home</a></nav>
     <div class="cookie-notice">We use cookies, sorry.</div><main><h1>A &amp; B</h1><div class=post><p>First, with <b>bold</b>

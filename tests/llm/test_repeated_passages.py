@@ -72,3 +72,10 @@ def test_odd_rows(spark):
     got = sorted((str(r.doc_id), r.n_removed) for r in passages.remove_repeated_passages(docs).collect())
     assert got == [("1", 0), ("1", 0), ("2", 30), ("None", 0)]
     assert passages.remove_repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_rows_that_share_an_id_but_not_a_text(spark):
+    passage = " ".join(f"p{i}" for i in range(30))
+    rows = [(1, passage), (2, f"some words first {passage}"), (2, "short"), (2, None), (3, "x " + passage)]
+    found = passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.n_words, r.n_removed) for r in found) == [(1, 30, 0), (2, 0, 0), (2, 1, 0), (2, 33, 30), (3, 31, 30)]

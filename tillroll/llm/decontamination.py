@@ -1,9 +1,9 @@
 """Training documents that hold passages of a benchmark, also with some words replaced.
 
-Spaced seeds find them: a mask picks 8 of 12 consecutive words, and the picked words are
-hashed. A replaced word only spoils the hashes that pick it, so with several masks a passage is
-still hit where plain word runs would all be broken. Around each hit the document and the
-benchmark item are compared word by word.
+Spaced seeds find them: a mask picks some of 13 consecutive words, and the picked words are
+hashed. A replaced word only spoils the hashes that pick it. The masks are chosen so that one of them
+avoids the replaced words wherever they are, as long as a fifth of the words at most is replaced. Around
+each hit the document and the benchmark item are compared word by word.
 
 Words are runs of letters and digits with A-Z lower-cased, so punctuation and line
 breaks make no difference.
@@ -13,6 +13,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -22,17 +24,34 @@ from pyspark.sql import functions as F
 from tillroll.llm.words import Words, mix, split_words, text_chunks
 
 SEPARATORS = bytes(b for b in range(128) if not chr(b).isalnum())
-MASKS = ("110110110011", "111001011011", "101111100101")
 LEAST_ITEM_WORDS = 5
 LEAST_OVERLAP = 13
+PICKED_WORDS = 7
 MISMATCH_COST = 4
 BLOCK_BYTES = 8 << 20
 _OVERLAPS = "doc_id long, item_id long, start long, words long, equal_words long"
 
 
-def _seeds(item_words: int) -> tuple[str, ...]:
-    """Masks for an item; one that is shorter than the masks has to occur whole."""
-    return MASKS if item_words >= len(MASKS[0]) else ("1" * item_words,)
+@lru_cache(maxsize=None)
+def masks(words: int) -> tuple[str, ...]:
+    """Masks of which one fits into any passage of so many words (13 at most) without meeting a replaced word.
+
+    Each step takes the mask that avoids most of the sets of replaced words that are still open.
+    """
+    replaced = words // 5
+    picked = min(PICKED_WORDS, words - replaced - (words > 6))
+    open_sets = set(combinations(range(words), replaced))
+    avoided = {}
+    for rest in combinations(range(1, words), picked - 1):
+        mask = (0, *rest)
+        places = [{x + shift for x in mask} for shift in range(words - mask[-1])]
+        avoided[mask] = {x for x in open_sets if any(place.isdisjoint(x) for place in places)}
+    chosen = []
+    while open_sets:
+        best = max(avoided, key=lambda mask: len(avoided[mask] & open_sets))
+        open_sets -= avoided[best]
+        chosen.append("".join("1" if i in best else "0" for i in range(best[-1] + 1)))
+    return tuple(chosen)
 
 
 def _masked(hashes: np.ndarray, mask: str) -> np.ndarray:
@@ -60,7 +79,7 @@ class Block:
             hashes = split_words(np.frombuffer(text.encode(), np.uint8), np.array([0, len(text.encode())]), SEPARATORS, lower=True).hashes
             if len(hashes) < LEAST_ITEM_WORDS:
                 continue
-            for mask in _seeds(len(hashes)):
+            for mask in masks(min(len(hashes), LEAST_OVERLAP)):
                 masked = _masked(hashes, mask)
                 found.setdefault(mask, []).append((masked, np.full(len(masked), len(ids)), np.arange(len(masked))))
             ids.append(item_id)
@@ -123,8 +142,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     `docs` has doc_id and text, `benchmark` item_id and text. A row means that `words` consecutive
     words of the document, from word `start` on, agree with the item in at least 80 %, and that
-    they are at least 13 words or the whole item. An item with fewer than 12 words has to
-    occur unchanged; one with fewer than 5 says too little and is ignored, as are null texts and ids.
+    they are at least 13 words or the whole item. An item with fewer than 5 words says too little and is
+    ignored, as are null texts and ids.
     Of several overlaps with one item, the longest is given.
 
     The benchmark is taken in blocks of a few megabytes, each of which is sent to all tasks.

@@ -189,8 +189,8 @@ def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             if repeats.is_valid:
                 covered = np.zeros(total + 1, np.int64)
                 for repeat in repeats.as_py():
-                    covered[repeat["start"]] += 1
-                    covered[repeat["start"] + repeat["windows"] + WINDOW_WORDS - 1] -= 1
+                    covered[min(total, repeat["start"])] += 1
+                    covered[min(total, repeat["start"] + repeat["windows"] + WINDOW_WORDS - 1)] -= 1
                 words = [words[i] for i in np.flatnonzero(np.cumsum(covered[:-1]) == 0)]
             rows.append((total, total - len(words), b" ".join(words)))
         counts, removed, kept = zip(*rows, strict=True) if rows else ((), (), ())
@@ -206,7 +206,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     Removes each word that a repeated window of 20 words covers. All windows are judged on
     the input texts. Null text counts as empty. A row without doc_id keeps its words and makes
     no other row lose any. Rows that repeat a doc_id count as one document: they don't repeat each
-    other, and all lose what one of them does, as long as their texts are equal.
+    other, and all lose the words at the places at which one of them does, even if their texts differ.
     """
     repeats = repeated_windows(docs).groupBy("doc_id").agg(F.collect_set(F.struct("start", "windows")).alias("repeats"))
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(repeats, "doc_id", "left")

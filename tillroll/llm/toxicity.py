@@ -1,23 +1,20 @@
 """Toxicity of texts by compression distance to two zstandard dictionaries.
 
-One dictionary is trained on ordinary text, the others hold words that mark toxic
-text. Each window of a few words is compressed with the ordinary dictionary alone and
-together with either of the others. Where the second result is shorter, the window resembles
-toxic text. How often and how much this happens in a text becomes a probability by a
-logistic curve fitted to labelled texts.
-
-Words mark toxic text when they hold a piece (5 to 7 bytes) that is common in toxic texts of
-the training sample and a hundred times rarer in ordinary ones. Some pieces are found in
-ordinary texts too, but toxic ones repeat them; their words have a dictionary of their own, as
-one of them says little and several say much. Other words of toxic texts say nothing
-and would only blur the distance.
+One dictionary is trained on ordinary text. The other holds the words that toxic texts share and
+that are far more frequent in them, so words that toxic and ordinary texts use alike don't blur the
+distance. Each window of a text, one word, is compressed with the ordinary dictionary
+alone and together with the toxic one. The share of its length that the second saves says how much of it
+resembles toxic text. How many windows save how much becomes a probability by a logistic curve
+fitted to labelled texts.
+
+A zstandard frame has a fixed cost of about ten bytes, more than a short word is worth. Letters are
+therefore spelled as three bytes each before they are compressed.
 """
 
 from __future__ import annotations
 
-import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import lru_cache
 
@@ -28,102 +25,77 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-WINDOW_WORDS = 5
-TOXIC_BYTES, ORDINARY_BYTES = 1024, 12288
-PIECE_BYTES = (5, 6, 7)
-LEAST_SHARE, CONTRAST = 0.03, 100
-REPEATS, REPEAT_CONTRAST, REPEATED_BYTES = (2, 3), 30, 4096
-GAINS = range(2, 9)
-SAMPLE_TEXTS = 3000
+TOXIC_BYTES, ORDINARY_BYTES = 16384, 32768
+LEAST_TEXTS, CONTRAST = 3, 20
+FRAME_BYTES = 9
+SAVED = (0.2, 0.35, 0.5, 0.6, 0.7, 0.8)
+FOLDS = 2
+SAMPLE_TEXTS, SAMPLE_TEXT_BYTES = 3000, 32768
+KNOWN_WORDS = 1 << 17
+_PUNCTUATION = b".,;:!?"
+_SPELLED = [bytes((i * 2654435761 + j * 40503 + 12345 >> 7 + 5 * j) & 255 for j in range(3)) for i in range(256)]
 
 
 def _words(text: bytes) -> list[bytes]:
-    return text.lower().split()
+    return [word.strip(_PUNCTUATION) for word in text.lower().split()]
 
 
-def _windows(words: list[bytes]) -> list[bytes]:
-    return [b" " + b" ".join(words[i : i + WINDOW_WORDS]) + b" " for i in range(0, len(words), WINDOW_WORDS)]
+def _spelled(word: bytes) -> bytes:
+    return b"".join([_SPELLED[letter] for letter in b" " + word + b" "])
 
 
-def _pieces(word: bytes) -> set[bytes]:
-    word = b" " + word.strip(b".,;:!?") + b" "
-    return {word[i : i + size] for size in PIECE_BYTES for i in range(len(word) - size + 1)}
+def _toxic_words(toxic: list[bytes], ordinary: list[bytes]) -> list[bytes]:
+    """Words that several toxic texts share and that ordinary ones hardly use, the most common last."""
+    texts = Counter(word for text in toxic for word in set(_words(text)))
+    here, there = (Counter(word for text in part for word in _words(text)) for part in (toxic, ordinary))
+    rate = CONTRAST * len(toxic) / max(1, len(ordinary))
+    return [word for n, word in sorted((n, word) for word, n in texts.items() if word and n >= LEAST_TEXTS and here[word] >= rate * there[word])]
 
 
-def _train(size: int, samples: list[bytes]) -> bytes:
-    """A dictionary of `size` bytes; too few samples for training serve as they are."""
+def _ordinary_dictionary(texts: list[bytes], without: set[bytes]) -> bytes:
+    """Trained on every second text; too few texts for training serve as they are."""
+    samples = [b"".join(_spelled(word) for word in _words(text) if word not in without) for text in texts[::2]]
     try:
-        return zstandard.train_dictionary(size, samples * 3).as_bytes()
+        return zstandard.train_dictionary(ORDINARY_BYTES, samples).as_bytes()
     except zstandard.ZstdError:
-        return b" ".join(samples)[-size:]
-
-
-@dataclass(frozen=True)
-class ToxicityModel:
-    toxic: bytes
-    ordinary: bytes
-    repeated: bytes
-    weights: tuple[float, ...] = ()
-
-    def features(self, text: bytes) -> np.ndarray:
-        """How many windows gain at least so many bytes by each toxic dictionary, and how many there are."""
-        one, *others = _compressors(self.toxic, self.ordinary, self.repeated)
-        windows = _windows(_words(text))
-        plain = np.array([len(one(w)) for w in windows], np.int64)
-        found = [1.0, np.log1p(len(windows))]
-        for other in others:
-            gains = plain - np.array([len(other(w)) for w in windows], np.int64)
-            counts = np.array([np.count_nonzero(gains >= g) for g in GAINS], float)
-            found += [*np.log1p(counts), *np.sqrt(counts / max(1, len(windows)))]
-        return np.array(found)
-
-    def score(self, text: bytes) -> float:
-        return float(1 / (1 + np.exp(-np.clip(self.features(text) @ np.array(self.weights), -30, 30))))
+        return b"".join(samples)[-ORDINARY_BYTES:]
 
 
 @lru_cache(maxsize=2)
-def _compressors(toxic: bytes, ordinary: bytes, repeated: bytes):
+def _savings(toxic: bytes, ordinary: bytes) -> Callable[[bytes], float]:
     parameters = zstandard.ZstdCompressionParameters(
-        window_log=13, chain_log=12, hash_log=12, search_log=4, min_match=3, target_length=64, strategy=zstandard.STRATEGY_BTLAZY2, write_content_size=0
+        window_log=17, chain_log=17, hash_log=17, search_log=7, min_match=3, target_length=64, strategy=zstandard.STRATEGY_BTLAZY2, write_content_size=0
     )
-    return tuple(
+    plain, both = (
         zstandard.ZstdCompressor(
             compression_params=parameters, dict_data=zstandard.ZstdCompressionDict(content or b" " * 8, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         ).compress
-        for content in (ordinary, toxic + ordinary, ordinary + repeated)
+        for content in (ordinary, ordinary + toxic)
     )
 
+    @lru_cache(maxsize=KNOWN_WORDS)
+    def saved(word: bytes) -> float:
+        window = _spelled(word)
+        length = len(plain(window))
+        return (length - len(both(window))) / (length - FRAME_BYTES)
 
-def _marks(toxic: list[bytes], ordinary: list[bytes]) -> tuple[set[bytes], set[bytes]]:
-    """Pieces that mark toxic texts where they occur, and others that do where they are repeated."""
-    least = max(3, LEAST_SHARE * len(toxic))
-    found: list[dict[int, Counter]] = []
-    for texts in (toxic, ordinary):
-        counts = {times: Counter() for times in (1, *REPEATS)}
-        for text in texts:
-            pieces = Counter()
-            for word, n in Counter(_words(text)).items():
-                for piece in _pieces(word) if not found else _pieces(word) & common:
-                    pieces[piece] += n
-            for times, count in counts.items():
-                count.update(p for p, n in pieces.items() if n >= times)
-        if not found:
-            common = {p for p, n in counts[1].items() if n >= least}
-        found.append(counts)
+    return saved
 
-    def rarer(times: int, contrast: int) -> set[bytes]:
-        here, there = found[0][times], found[1][times]
-        return {p for p in common if here[p] >= least and here[p] / len(toxic) >= contrast * there[p] / max(1, len(ordinary))}
 
-    marks = rarer(1, CONTRAST)
-    return marks, set().union(*(rarer(times, REPEAT_CONTRAST) for times in REPEATS)) - marks
+@dataclass(frozen=True)
+class ToxicityModel:
+    toxic: bytes
+    ordinary: bytes
+    weights: tuple[float, ...] = (-30.0,) + (0.0,) * (1 + 2 * len(SAVED))
 
+    def features(self, text: bytes) -> np.ndarray:
+        """How many windows there are, and how many save at least each share of their length."""
+        saved = np.array([*map(_savings(self.toxic, self.ordinary), _words(text))])
+        counts = np.array([np.count_nonzero(saved >= share) for share in SAVED], float)
+        return np.array([1.0, np.log1p(len(saved)), *np.log1p(counts), *np.sqrt(counts / max(1, len(saved)))])
 
-def _common_words(texts: list[bytes], marks: set[bytes]) -> bytes:
-    """Words with a mark that several texts hold, the most common last, where matches cost least."""
-    found = Counter(w for text in texts for w in {w.strip(b".,;:!?") for w in _words(text)} if not marks.isdisjoint(_pieces(w)))
-    words = sorted((n, w) for w, n in found.items() if n > 1)
-    return b"".join(b" " + w + b" " for _, w in words)[-REPEATED_BYTES:]
+    def score(self, text: bytes) -> float:
+        return float(1 / (1 + np.exp(-np.clip(self.features(text) @ np.array(self.weights), -30, 30))))
 
 
 def _logistic(rows: np.ndarray, labels: np.ndarray, weight: np.ndarray) -> np.ndarray:
@@ -139,39 +111,49 @@ def _logistic(rows: np.ndarray, labels: np.ndarray, weight: np.ndarray) -> np.nd
     return beta
 
 
+def _dictionaries(texts: list[bytes], labels: np.ndarray) -> ToxicityModel:
+    toxic, ordinary = ([text for text, label in zip(texts, labels, strict=True) if label == x] for x in (True, False))
+    words = _toxic_words(toxic, ordinary)
+    return ToxicityModel(b"".join(map(_spelled, words))[-TOXIC_BYTES:], _ordinary_dictionary(ordinary, set(words)))
+
+
 def fit(texts: Sequence[str | None], toxic: Sequence[int], toxic_rate: float) -> ToxicityModel:
-    """Train the dictionaries on half of the texts of either label and the curve on the other half.
+    """Train the dictionaries on all texts, and the curve on texts that their own dictionaries have not seen.
 
-    `toxic_rate` is the share of toxic texts in general; the sample may hold another one.
+    For the curve the texts of either label are dealt into folds; each fold is measured with dictionaries of the
+    others. `toxic_rate` is the share of toxic texts in general; the sample may hold another one.
     """
     content = [(text or "").encode() for text in texts]
     labels = np.array(toxic, bool)
-    trained, rest = (np.sort(np.concatenate([np.flatnonzero(labels == x)[half::2] for x in (0, 1)])).tolist() for half in (0, 1))
-    toxic_texts = [content[i] for i in trained if labels[i]]
-    marks, repeated = _marks(toxic_texts, [content[i] for i in trained if not labels[i]])
-    marked = [b" ".join(w for w in _words(text) if not marks.isdisjoint(_pieces(w))) for text in toxic_texts]
-    any_mark = re.compile(b"|".join(map(re.escape, sorted(marks | repeated))) or b"(?!)")
-    ordinary = [w for i in trained if not labels[i] for w in _windows(_words(content[i]))[::8] if not any_mark.search(w)]
-    model = ToxicityModel(_train(TOXIC_BYTES, [m for m in marked if m]), _train(ORDINARY_BYTES, ordinary), _common_words(toxic_texts, repeated))
-    if not rest:
-        return replace(model, weights=(-30.0,) + (0.0,) * (len(model.features(b"")) - 1))
-    share = labels[rest].mean()
-    weight = np.where(labels[rest], toxic_rate / max(share, 1e-9), (1 - toxic_rate) / max(1 - share, 1e-9))
-    beta = _logistic(np.array([model.features(content[i]) for i in rest]), labels[rest].astype(float), weight)
-    return replace(model, weights=tuple(beta.tolist()))
+    if labels.all() or not labels.any():
+        return ToxicityModel(b"", b"")
+    fold = np.zeros(len(labels), int)
+    for value in (False, True):
+        fold[labels == value] = np.arange(np.count_nonzero(labels == value)) % FOLDS
+    rows = np.zeros((len(labels), len(ToxicityModel.weights)))
+    for k in range(FOLDS):
+        others = np.flatnonzero(fold != k)
+        model = _dictionaries([content[i] for i in others], labels[others])
+        for i in np.flatnonzero(fold == k):
+            rows[i] = model.features(content[i])
+    share = labels.mean()
+    weight = np.where(labels, toxic_rate / share, (1 - toxic_rate) / (1 - share))
+    beta = _logistic(rows, labels.astype(float), weight)
+    return replace(_dictionaries(content, labels), weights=tuple(beta.tolist()))
 
 
 def fit_on_tables(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> ToxicityModel:
     """Fit on labelled documents: at most `sample_texts` toxic and twice as many ordinary ones.
 
     `labels` has doc_id and toxic (0 or 1; null rows are ignored). The sample is drawn by a hash
-    of doc_id, so reruns agree.
+    of doc_id, so reruns agree. Texts over 32 KB are not learned from, which bounds the sample's bytes.
     """
     labels = labels.filter("toxic IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "toxic")
     rate = labels.agg(F.avg("toxic")).first()[0] or 0.0
     picked = [labels.filter(F.col("toxic") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(size) for value, size in ((1, sample_texts), (0, 2 * sample_texts))]
     sample = F.broadcast(picked[0].union(picked[1]))
-    rows = sorted((r.doc_id, r.text or "", r.toxic) for r in docs.select("doc_id", "text").join(sample, "doc_id").collect())
+    short = docs.select("doc_id", "text").filter(F.coalesce(F.octet_length("text"), F.lit(0)) <= SAMPLE_TEXT_BYTES)
+    rows = sorted((r.doc_id, r.text or "", r.toxic) for r in short.join(sample, "doc_id").collect())
     return fit([r[1] for r in rows], [r[2] for r in rows], rate)
 
 
@@ -192,8 +174,11 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel, threshold: float = 0.
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
-    """The rows of `docs` that score below `threshold`, with all columns."""
+def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
+    """The rows of `docs` that score below `threshold`, with all columns.
+
+    At one half, a text goes if it is likelier toxic than not.
+    """
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
