@@ -17,6 +17,9 @@ from tillroll.llm.folder_queries import END_ID
 from tillroll.llm.tables import stored
 from tillroll.plans.storage import scratch_path
 
+#: The column that carries each document's place in training from the mix to the token files.
+POSITION = "training_position"
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that a model fitted to the labelled ones does not call toxic."""
@@ -36,14 +39,14 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the mix of sources takes them, with the position of each in training."""
-    return source_mix.mixed_documents(docs, position="position")
+    return source_mix.mixed_documents(docs.drop(POSITION), position=POSITION)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token files of all documents in training order, and what they hold: doc_id, start, n_tokens, ids_crc32."""
     target = scratch_path(spark, "training-set")
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    token_files.write_token_files(docs, target, tokenizer, END_ID, order=("position", "doc_id"))
+    token_files.write_token_files(docs, target, tokenizer, END_ID, order=(POSITION, "doc_id"))
     return token_files.token_digests(spark, target)
 
 
