@@ -16,6 +16,9 @@ VIEWS = (
     "return_products",
     "landing_lines",
     "source_schemas",
+    "product_prices",
+    "promotion_periods",
+    "return_quantities",
 )
 
 

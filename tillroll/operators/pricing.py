@@ -61,12 +61,14 @@ FACT_COLUMNS = (
 )
 
 
-def explode_line_items(transactions: DataFrame) -> DataFrame:
-    """One row per basket item; empty baskets and null product ids give none."""
+def explode_line_items(transactions: DataFrame, *more: str) -> DataFrame:
+    """One row per basket item; empty baskets and null product ids give none.
+
+    ``more`` names further basket columns to carry along."""
     lines = transactions.select(
-        "transaction_id", "customer_id", "date", "year", F.inline("items")
+        "transaction_id", "customer_id", "date", "year", *more, F.inline("items")
     )
-    return lines.where(F.col("product_id").isNotNull()).select(*LINE_COLUMNS)
+    return lines.where(F.col("product_id").isNotNull()).select(*LINE_COLUMNS, *more)
 
 
 def join_customers(lines: DataFrame, customers: DataFrame) -> DataFrame:
@@ -144,14 +146,14 @@ def line_return_adjustment(lines: DataFrame) -> DataFrame:
     ).drop("return_marker")
 
 
-def lines_before_returns(tables: RetailTables) -> DataFrame:
-    """Priced lines with discount and tax but no returns applied yet.
+def lines_before_returns(tables: RetailTables, *more: str) -> DataFrame:
+    """Priced lines with discount and tax but no returns applied yet, and ``more`` basket columns.
 
     Every join is a plain one: Spark broadcasts a side that it measures to be
     small enough, and shuffles both otherwise.
     """
     return (
-        explode_line_items(tables.transactions)
+        explode_line_items(tables.transactions, *more)
         .transform(join_customers, tables.customers)
         .transform(join_products, tables.products)
         .transform(join_promotions, tables.promotions)

@@ -590,3 +590,58 @@ def refund_lag_by_month(spark: SparkSession, root: str) -> DataFrame:
 def refund_lag_by_product(spark: SparkSession, root: str) -> DataFrame:
     """Days from purchase to a return's landing, per product."""
     return _quality().refund_lag_by_product(_returns_with_arrival(spark, root), tables.load_transactions(spark, root))
+
+
+def _dated_lines(spark: SparkSession, root: str) -> DataFrame:
+    from tillroll.operators import dated_pricing
+
+    loaded = tables.load_sources(spark, root)
+    landed = (tables.read_raw(spark, root, name) for name in ("product_prices", "promotion_periods", "return_quantities"))
+    return dated_pricing.dated_lines(loaded.transactions, loaded.customers, loaded.promotions, *landed)
+
+
+def price_lines_by_purchase_day(spark: SparkSession, root: str) -> DataFrame:
+    """Basket lines with the price, tax rate and promotions valid on their day, refunding only returned units."""
+    from tillroll.operators import dated_pricing
+
+    return dated_pricing.publish_dated_lines(_dated_lines(spark, root))
+
+
+def promotion_uplift(spark: SparkSession, root: str) -> DataFrame:
+    """Kept sales of promoted products before, during and after each promotion period, per membership level."""
+    from tillroll.operators import dated_pricing
+    from tillroll.plans import storage
+
+    daily = storage.stored(dated_pricing.daily_kept_sales(_dated_lines(spark, root)), "daily-sales")
+    rules = tables.load_promotion_rules(spark, root)
+    return dated_pricing.promotion_uplift(daily, rules, tables.read_raw(spark, root, "promotion_periods"))
+
+
+def restate_closed_months(spark: SparkSession, root: str) -> DataFrame:
+    """Sales of each month as its closed books had them, and as they are known now."""
+    from dataclasses import replace
+
+    from tillroll.operators import month_close
+    from tillroll.plans import incremental
+
+    names = [f.name for f in _declared(spark, root)["transactions"].fields]
+    baskets = incremental.loaded_with_arrival(tables.read_raw(spark, root, "transactions"), names)
+    loaded = tables.load_sources(spark, root)
+    loaded = replace(loaded, transactions=incremental.baskets_with_year(baskets), returns=_returns_with_arrival(spark, root))
+    return month_close.restate_closed_months(loaded)
+
+
+def reconcile_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the reports, read them back, and compare their totals with those of the fact."""
+    from tillroll.plans import job, reconcile, storage
+
+    output_root = storage.scratch_path(spark, "reports")
+    job.run_all_reports(spark, root, output_root)
+    return reconcile.reconcile_reports(spark, output_root, _fact(spark, root))
+
+
+def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
+    """What each customer can be expected to spend in the next year."""
+    from tillroll.operators import lifetime_value
+
+    return lifetime_value.customer_lifetime_value(_fact(spark, root))

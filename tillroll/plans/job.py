@@ -83,7 +83,7 @@ def publish_reports(
     spark: SparkSession,
     tables: RetailTables,
     output_root: str,
-    single_file: bool = True,
+    single_file: bool | None = None,
     concurrency: int = 4,
 ) -> DataFrame:
     """Publish the eleven reports of ``tables`` under ``output_root``.
@@ -117,7 +117,7 @@ def run_all_reports(
     spark: SparkSession,
     input_root: str,
     output_root: str,
-    single_file: bool = True,
+    single_file: bool | None = None,
     fmt: str = "parquet",
 ) -> DataFrame:
     """Load the inputs under ``input_root`` and publish all reports."""
@@ -125,7 +125,7 @@ def run_all_reports(
 
 
 def resume_reports(
-    spark: SparkSession, input_root: str, output_root: str, single_file: bool = True
+    spark: SparkSession, input_root: str, output_root: str, single_file: bool | None = None
 ) -> DataFrame:
     """Rerun the job over an output root where an earlier run stopped.
 

@@ -58,6 +58,22 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [str(found.getPath()) for found in fs.globStatus(p) or []]
 
 
+def visible_files(spark: SparkSession, path: str) -> dict[str, int]:
+    """Names and sizes of a folder's files that readers see."""
+    fs, p = _fs(spark, path)
+    found = {f.getPath().getName(): f.getLen() for f in fs.listStatus(p) if f.isFile()}
+    return {name: size for name, size in found.items() if name[0] not in "._"}
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder; the folder above its new place is made if missing."""
+    fs, p = _fs(spark, source)
+    to = _fs(spark, target)[1]
+    fs.mkdirs(to.getParent())
+    if not fs.rename(p, to):
+        raise OSError(f"cannot rename {source} to {target}")
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write a DataFrame as a table of its own under the checkpoint root and read it back."""
     path = scratch_path(df.sparkSession, label)
