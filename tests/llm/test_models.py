@@ -1,6 +1,7 @@
 """Learned operators on held-out text, and page extraction on pages written for the test."""
 
 import random
+import time
 
 import pyarrow as pa
 
@@ -95,3 +96,27 @@ def test_names_of_wrappers_do_not_hide_the_article():
     for tag, names in (("div", "class='content has-sidebar'"), ("div", "id='main-no-sidebar'"), ("article", "class='post social'"), ("div", "class=post")):
         assert html_text.main_text(f"<body><{tag} {names}>{article}{around}</{tag}>{remarks}</body>") == text
         assert html_text.main_text(f"<body><{tag} {names}>{article}{around}{remarks}</{tag}></body>") == text
+
+
+def test_quotes_inside_unquoted_values_lose_no_text():
+    article = "<p title=it's>First, with some text; and more of it.</p><p alt = 'a>b' lang=\"x>y\">Second one, it's longer, and it ends.</p>"
+    assert html_text.main_text(f"<div class=post>{article}</div>") == "First, with some text; and more of it.\n\nSecond one, it's longer, and it ends."
+    assert html_text.main_text("<p class=\"open>One, two.</p><p>Three.</p>").endswith("Three.")
+
+
+def test_deep_pages_take_time_in_proportion():
+    def seconds(depth):
+        begin = time.process_time()
+        text = html_text.main_text("<div class=sidebar>" + "<div>a, b." * depth)
+        assert text.count("a, b.") == depth
+        return time.process_time() - begin
+
+    seconds(100)
+    assert seconds(50_000) < 30 * max(seconds(5_000), 0.05)
+
+
+def test_pages_with_nulls_and_malformed_markup(spark):
+    pages = [(1, "u", None), (2, None, ""), (3, "u", "<<p>>< a"), (None, "u", "</div></p><li>x, y."), (3, "u", "<table><td>One, two.<td>Three, four.")]
+    rows = html_text.extract_main_text(spark.createDataFrame([(*p, 0) for p in pages], "page_id long, url string, html string, text int")).collect()
+    assert [(r.page_id, r.url) for r in rows] == [p[:2] for p in pages] and all(r.n_chars == len(r.text) for r in rows)
+    assert [r.text for r in rows[:2]] == ["", ""] and rows[3].text == "x, y." and rows[4].text == "One, two.\n\nThree, four."

@@ -11,8 +11,8 @@ class or id says so only on a part of the page: around the article, "has-sidebar
 from __future__ import annotations
 
 import re
-from collections import defaultdict
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Iterator
 from html import unescape
 
 import numpy as np
@@ -50,37 +50,45 @@ PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？]")
 SMOOTHING = np.exp(-0.5 * np.arange(-2, 3) ** 2)
 THRESHOLD = 0.2
 _TAG = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*+)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)",
+    rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*+)((?:[^>=]|=\s*(?:\"[^\"]*\"|'[^']*')|=)*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)",
     re.IGNORECASE | re.DOTALL,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 _WORD = re.compile(r"[a-z]+")
 
 
+class _Path(dict):
+    """A place in the tree of paths, with the next ones by tag and names."""
+
+    __hash__, __eq__ = object.__hash__, object.__eq__
+
+
 class _Element:
-    __slots__ = ("apart", "comments", "named", "parent", "path", "tag")
+    __slots__ = ("apart", "comments", "depth", "in_main", "inside", "named", "parent", "path", "tag", "under_named")
 
     def __init__(self, tag: str, names: str, parent: _Element | None):
         self.tag, self.parent = tag, parent
-        self.path = f"{parent.path}/{tag}{'.' + names if names else ''}" if parent else ""
-        inside = parent is not None and parent.within("article", "main")
-        self.apart = parent is not None and (parent.apart or tag in APART or tag == "header" and not inside)
-        words = _WORD.findall(names) if parent and tag not in ("html", "body") else ()
+        if parent is None:
+            self.path, self.depth = _Path(), 0
+            self.apart = self.comments = self.named = self.under_named = self.in_main = self.inside = False
+            return
+        label = (tag, names)
+        if label not in parent.path:
+            parent.path[label] = _Path()
+        self.path, self.depth = parent.path[label], parent.depth + 1
+        self.apart = parent.apart or tag in APART or tag == "header" and not parent.inside
+        self.inside = parent.inside or tag in ("article", "main")
+        self.in_main = parent.in_main or parent.tag == "main"
+        words = _WORD.findall(names) if tag not in ("html", "body") else ()
         self.named = not APART_NAMES.isdisjoint(words)
-        self.comments = parent is not None and parent.comments or not COMMENT_NAMES.isdisjoint(words)
-
-    def within(self, *tags: str) -> bool:
-        element = self
-        while element:
-            if element.tag in tags:
-                return True
-            element = element.parent
-        return False
+        self.under_named = parent.under_named or self.named
+        self.comments = parent.comments or not COMMENT_NAMES.isdisjoint(words)
 
 
 def blocks(html: str) -> list[tuple[_Element, str]]:
     """Blocks of text in page order, each with its element; markup and hidden text are gone."""
     here, found, parts, end = _Element("", "", None), [], [], 0
+    opened = Counter()
 
     def finish() -> None:
         if text := " ".join(unescape("".join(parts)).split()):
@@ -89,13 +97,16 @@ def blocks(html: str) -> list[tuple[_Element, str]]:
 
     def leave(tags: set[str], stop: set[str]) -> None:
         nonlocal here
+        if not any(opened[tag] for tag in tags):
+            return
         element, last = here, None
         while element.parent and element.tag not in stop:
             if element.tag in tags:
                 last = element
             element = element.parent
-        if last:
-            here = last.parent
+        while last and here is not last.parent:
+            opened[here.tag] -= 1
+            here = here.parent
 
     for match in _TAG.finditer(html):
         parts.append(html[end : match.start()])
@@ -114,6 +125,7 @@ def blocks(html: str) -> list[tuple[_Element, str]]:
                 leave(*CLOSES[tag])
             names = " ".join(filter(None, (x for m in _NAMES.findall(match[4]) for x in m))).lower() if match[4] else ""
             here = _Element(tag, names, here)
+            opened[tag] += 1
     parts.append(html[end:])
     finish()
     return found
@@ -121,7 +133,7 @@ def blocks(html: str) -> list[tuple[_Element, str]]:
 
 def _path_scores(found: list[tuple[_Element, str]]) -> np.ndarray:
     """Fused ratio of each block: text length times punctuation, per block of its path, both smoothed."""
-    totals = defaultdict(lambda: np.zeros(3))
+    totals: dict[_Path, np.ndarray] = defaultdict(lambda: np.zeros(3))
     for element, text in found:
         totals[element.path] += (len(text), len(PUNCTUATION.findall(text)), 1)
     ratios = np.array([totals[element.path][:2] / totals[element.path][2] for element, _ in found])
@@ -130,7 +142,7 @@ def _path_scores(found: list[tuple[_Element, str]]) -> np.ndarray:
     return np.sqrt(length * punctuation)
 
 
-def _path_means(found: list[tuple[_Element, str]]) -> dict[str, float]:
+def _path_means(found: list[tuple[_Element, str]]) -> dict[_Path, float]:
     by_path = defaultdict(list)
     for (element, _), score in zip(found, _path_scores(found), strict=True):
         by_path[element.path].append(score)
@@ -143,24 +155,47 @@ def _without_named_parts(found: list[tuple[_Element, str]]) -> list[tuple[_Eleme
     Names don't count on an element that is or holds `main`, or whose inner elements hold most
     of the text on high-ratio paths. Comments only count as such text where there is no other.
     """
-    lines = [_ancestors(element) for element, _ in found]
-    if not any(x.named for line in lines for x in line):
+    if not any(element.under_named for element, _ in found):
         return found
     means = _path_means(found)
     least = THRESHOLD * max(means.values())
-    rich = [(line, len(text)) for line, (element, text) in zip(lines, found, strict=True) if means[element.path] >= least]
-    rich = [x for x in rich if not x[0][0].comments] or rich
-    held, around_main = defaultdict(int), set()
-    for line, size in rich:
-        for x in line if line[0].tag == "article" else line[1:]:
-            held[id(x)] += size
-    for line in lines:
-        last = max((i for i, x in enumerate(line) if x.tag == "main"), default=None)
-        if last is not None:
-            around_main.update(map(id, line[last:]))
+    rich = [(element, len(text)) for element, text in found if means[element.path] >= least]
+    rich = [x for x in rich if not x[0].comments] or rich
+    held = _totals((element if element.tag == "article" else element.parent, size) for element, size in rich)
+    around = _around(element for element, _ in found)
+    around_main = set(map(id, _around(x for x in around if x.tag == "main" and not x.in_main)))
     most = sum(size for _, size in rich) / 2
-    parts = {id(x) for line in lines for x in line if x.named and held[id(x)] <= most and id(x) not in around_main}
-    return [x for x, line in zip(found, lines, strict=True) if parts.isdisjoint(map(id, line))]
+    gone = _within(around, lambda x: x.named and held[id(x)] <= most and id(x) not in around_main)
+    return [x for x in found if not gone[id(x[0])]]
+
+
+def _around(elements: Iterable[_Element]) -> list[_Element]:
+    """The elements and all that hold them, each once, inner ones first."""
+    seen = {}
+    for element in elements:
+        while element and id(element) not in seen:
+            seen[id(element)] = element
+            element = element.parent
+    return sorted(seen.values(), key=lambda x: -x.depth)
+
+
+def _totals(sizes: Iterable[tuple[_Element, int]]) -> dict[int, int]:
+    """How much each element holds, itself included."""
+    sizes, total = list(sizes), defaultdict(int)
+    for element, size in sizes:
+        total[id(element)] += size
+    for element in _around(element for element, _ in sizes):
+        if element.parent:
+            total[id(element.parent)] += total[id(element)]
+    return total
+
+
+def _within(around: list[_Element], chosen: Callable[[_Element], bool]) -> dict[int, bool]:
+    """Whether each element is a chosen one or lies in one."""
+    found = {id(None): False}
+    for element in reversed(around):
+        found[id(element)] = found[id(element.parent)] or chosen(element)
+    return found
 
 
 def main_text(html: str) -> str:
@@ -176,21 +211,11 @@ def main_text(html: str) -> str:
     means = _path_means(found)
     least = THRESHOLD * max(means.values())
     content = [element for element, _ in found if means[element.path] >= least]
-    shared = _ancestors(content[0].parent or content[0])
-    for element in {id(x.parent): x.parent or x for x in content}.values():
-        line = set(map(id, _ancestors(element)))
-        shared = [x for x in shared if id(x) in line]
-    holder = shared[0]
-    return "\n\n".join(text for element, text in found if means[element.path] >= least or any(x is holder for x in _ancestors(element)))
-
-
-def _ancestors(element: _Element | None) -> list[_Element]:
-    """The element and all around it, innermost first."""
-    line = []
-    while element:
-        line.append(element)
-        element = element.parent
-    return line
+    held = _totals((element.parent or element, 1) for element in content)
+    around = _around(element for element, _ in found)
+    holder = next(x for x in around if held[id(x)] == len(content))
+    inside = _within(around, lambda x: x is holder)
+    return "\n\n".join(text for element, text in found if means[element.path] >= least or inside[id(element)])
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
