@@ -76,3 +76,8 @@ def test_forecast_back_test_beats_zero_and_last_week_forecasts(spark, sf01):
     ).first()
     assert err["mae"] < err["zero_mae"]
     assert err["mae"] < err["naive_mae"]
+
+
+def test_forecast_without_dated_baskets(spark):
+    items = spark.createDataFrame([("p", 1, "no day"), ("q", 2, "2023-02-30")], "product_id string, quantity int, date string")
+    assert models.weekly_demand_forecast(items).count() == 0

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tests.compare import as_bag, assert_same_bag
 from tillroll.functions.dates import purchase_day
@@ -134,3 +135,34 @@ def test_stream_report_restarts_without_double_counting(spark, odd, scratch_dir)
     jobs.stream_regional_performance(rest.drop("received_at"), static, out, ck)
     want = q.regional_performance(spark, odd)
     assert as_bag(spark.read.parquet(out).collect()) == as_bag(want.collect())
+
+
+def test_watermark_does_not_depend_on_files(spark, sf001, scratch_dir):
+    """One landing time cut over two files, and files that arrive in the wrong order."""
+    at = lambda text: dt.datetime.fromisoformat(text + "+00:00")
+    item = spark.read.parquet(f"{sf001}/products.parquet").where("price > 1 AND tax_rate >= 0").dropna().first().product_id
+    customer = spark.read.parquet(f"{sf001}/customers.parquet").dropna().first().customer_id
+    rows = [
+        ("a", "2024-01-01", at("2024-03-01 10:00:00")),
+        ("b", "2024-03-01", at("2024-03-01 10:00:00")),
+        ("c", "2024-02-20", at("2024-03-01 10:00:01")),
+        ("d", "2024-02-25", at("2024-03-01 12:00:00")),
+        ("e", "2024-01-05", at("2024-02-28 09:00:00")),
+        ("f", "no day", at("2024-01-01 09:00:00")),
+        ("g", "2024-01-05", at("2024-03-01 12:00:01")),
+    ]
+    schema = read_declared_schemas(tables.read_raw(spark, sf001, "source_schemas"))["transactions"]
+    static = tables.load_sources(spark, sf001)
+    results = []
+    for name, files in {"one": [rows], "each": [[r] for r in rows], "backwards": [[r] for r in reversed(rows)]}.items():
+        folder = f"{scratch_dir}/{name}"
+        for part in files:
+            baskets = [(i, customer, date, [(item, 1)], landed) for i, date, landed in part]
+            full = T.StructType([*schema.fields, T.StructField("received_at", T.TimestampType())])
+            by_name = [dict(zip(("transaction_id", "customer_id", "date", "items", "received_at"), b, strict=True)) for b in baskets]
+            spark.createDataFrame(by_name, full).coalesce(1).write.mode("append").parquet(f"{folder}/landed")
+            stream = jobs.read_stream(spark, f"{folder}/landed", schema)
+            jobs.stream_daily_sales_watermark(stream, static, f"{folder}/sales", f"{folder}/checkpoint")
+        results.append(sorted((str(r.day), r.kept_sales, r.dropped_rows) for r in jobs.daily_sales_from_partials(spark, f"{folder}/sales").collect()))
+    assert results[0] == results[1] == results[2]
+    assert [(day, dropped) for day, _, dropped in results[0]] == [("2024-01-01", 0), ("2024-01-05", 1), ("2024-02-25", 0), ("2024-03-01", 0)]

@@ -22,7 +22,6 @@ from tillroll.functions.dates import purchase_day, purchase_year
 from tillroll.functions.money import MONEY
 from tillroll.operators import pricing, reports
 from tillroll.operators.quality import utc_day
-from tillroll.plans.storage import exists
 from tillroll.sources.tables import RetailTables, drop_incomplete_rows
 
 STREAM_FACT_COLUMNS = [
@@ -144,72 +143,31 @@ def stream_refunds_by_return_day(
     _rewrite_each_batch(result, output, checkpoint)
 
 
-def _watermark_partials(
-    batch: DataFrame, static: RetailTables, prior_latest, delay_days: int
-) -> DataFrame:
-    # Per row: latest purchase day among rows with strictly earlier
-    # received_at, from earlier batches (``prior_latest``) or this one.
-    # Within the batch the running maximum is taken per landing hour and
-    # across hours, so no window spans the whole batch.
-    rows = batch.withColumn("day", purchase_day("date")).where(F.col("day").isNotNull())
-    rows = rows.withColumn("hour", F.date_trunc("hour", "received_at"))
-    per_ts = rows.groupBy("hour", "received_at").agg(F.max("day").alias("ts_max"))
-    in_hour = Window.partitionBy("hour").orderBy("received_at").rowsBetween(Window.unboundedPreceding, -1)
-    per_ts = per_ts.withColumn("before_in_hour", F.max("ts_max").over(in_hour))
-    per_hour = rows.groupBy("hour").agg(F.max("day").alias("hour_max"))
-    across = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    per_hour = per_hour.withColumn("before_hour", F.max("hour_max").over(across))
-    latest = per_ts.join(per_hour, "hour").select(
-        "hour",
-        "received_at",
-        F.greatest(F.lit(prior_latest).cast("date"), "before_hour", "before_in_hour").alias("latest"),
-    )
-    judged = rows.join(latest, ["hour", "received_at"])
-    counts = F.col("latest").isNull() | (F.col("day") >= F.date_sub("latest", delay_days))
-    judged = judged.withColumn("counted", counts)
-    counted = judged.where("counted").drop("day", "hour", "latest", "counted", "received_at")
-    counted = counted.withColumn("year", purchase_year("date"))
-    tables = RetailTables(static.customers, static.products, static.promotions, counted, static.returns)
-    fact = pricing.priced_lines(tables).withColumn("day", purchase_day("date"))
-    kept = fact.groupBy("day").agg(
-        F.sum("total_price_after_discount_tax_return_check").alias("kept_sum")
-    )
-    tallies = judged.groupBy("day").agg(
-        F.count(F.when(F.col("counted"), 1)).alias("counted_rows"),
-        F.count(F.when(~F.col("counted"), 1)).alias("dropped_rows"),
-        F.max("day").alias("max_day"),
-    )
-    return tallies.join(kept, "day", "left")
+def _landed_sales(batch: DataFrame, static: RetailTables) -> DataFrame:
+    """Basket rows and kept sales per landing time and purchase day."""
+    baskets = batch.withColumn("year", purchase_year("date")).where("year IS NOT NULL")
+    tables = RetailTables(static.customers, static.products, static.promotions, baskets, static.returns)
+    fact = pricing.lines_before_returns(tables, "received_at").transform(pricing.join_returns, static.returns)
+    fact = fact.transform(pricing.line_return_adjustment).withColumn("day", purchase_day("date"))
+    kept = fact.groupBy("received_at", "day").agg(F.sum("total_price_after_discount_tax_return_check").alias("kept_sum"))
+    rows = baskets.withColumn("day", purchase_day("date")).groupBy("received_at", "day").agg(F.count("*").alias("landed_rows"))
+    return rows.join(kept, ["received_at", "day"], "left")
 
 
-def stream_daily_sales_watermark(
-    baskets: DataFrame,
-    static: RetailTables,
-    output: str,
-    checkpoint: str,
-    delay_days: int = 7,
-) -> None:
-    """Daily kept sales from a basket stream with a 7-day purchase-day watermark.
-
-    A basket row counts only if its purchase day is at most ``delay_days``
-    before the newest purchase day among rows that landed strictly earlier;
-    later rows are dropped (and tallied).  The watermark is evaluated per
-    row, so for files read in order of landing the result does not depend on
-    how they are cut into micro-batches.
-    Each batch writes its partial sums to ``output/batch_id=N``.
+def stream_daily_sales_watermark(baskets: DataFrame, static: RetailTables, output: str, checkpoint: str) -> None:
+    """Keep what :func:`daily_sales_from_partials` needs up to date while baskets stream in.
+
+    Whether a row is too late depends on its landing time and purchase day alone.  Each
+    batch therefore prices all its rows and writes sums per landing time and day to
+    ``output/batch_id=N``; which of them count is decided on reading, when files that
+    arrived out of order are there too.
     """
-    spark = baskets.sparkSession
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        prior = None
-        if exists(spark, output):
-            # With the schema given, a folder left by a stopped first write reads as empty.
-            earlier = spark.read.schema("max_day date, batch_id bigint").parquet(output)
-            prior = earlier.where(F.col("batch_id") < batch_id).agg(F.max("max_day")).first()[0]
         batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             (
-                _watermark_partials(batch, static, prior, delay_days)
+                _landed_sales(batch, static)
                 .withColumn("batch_id", F.lit(batch_id))
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
@@ -228,19 +186,29 @@ def stream_daily_sales_watermark(
     _await(query)
 
 
-def daily_sales_from_partials(spark: SparkSession, output: str) -> DataFrame:
-    """The watermark job's result: one row per day with a counted row."""
-    parts = spark.read.parquet(output)
-    days = parts.groupBy("day").agg(
-        F.sum("counted_rows").alias("counted_rows"),
-        F.sum("dropped_rows").alias("dropped_rows"),
-        F.sum("kept_sum").alias("kept_sum"),
-    )
-    return days.where(F.col("counted_rows") > 0).select(
-        "day",
-        F.round("kept_sum", 2).cast("double").alias("kept_sales"),
-        F.col("dropped_rows").cast("long").alias("dropped_rows"),
+def daily_sales_from_partials(spark: SparkSession, output: str, delay_days: int = 7) -> DataFrame:
+    """Daily kept sales without baskets that landed too late: one row per day with a counted row.
+
+    A row counts if its purchase day is at most ``delay_days`` before the newest
+    purchase day among rows that landed strictly earlier, however the stream was cut
+    into files and batches.  The running maximum is taken per landing hour and then
+    across hours, so no window spans the whole history.
+    """
+    landed = spark.read.schema("received_at timestamp, day date, landed_rows bigint, kept_sum decimal(38,2), batch_id int").parquet(output)
+    landed = landed.withColumn("hour", F.date_trunc("hour", "received_at"))
+    times = landed.groupBy("hour", "received_at").agg(F.max("day").alias("newest"))
+    in_hour = Window.partitionBy("hour").orderBy("received_at").rowsBetween(Window.unboundedPreceding, -1)
+    across = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = times.groupBy("hour").agg(F.max("newest").alias("newest")).select("hour", F.max("newest").over(across).alias("before_hour"))
+    times = times.withColumn("before", F.max("newest").over(in_hour)).join(hours, "hour")
+    latest = times.select("hour", "received_at", F.greatest("before", "before_hour").alias("latest"))
+    counted = F.col("latest").isNull() | (F.col("day") >= F.date_sub("latest", delay_days))
+    days = landed.join(latest, ["hour", "received_at"]).groupBy("day").agg(
+        F.round(F.sum(F.when(counted, F.col("kept_sum"))), 2).cast("double").alias("kept_sales"),
+        F.sum(F.when(counted, 0).otherwise(F.col("landed_rows"))).alias("dropped_rows"),
+        F.max(counted).alias("any_counted"),
     )
+    return days.where("any_counted").drop("any_counted")
 
 
 # Oracle SQL (DuckDB dialect) for the streaming jobs' end states, appended
