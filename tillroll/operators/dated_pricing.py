@@ -52,14 +52,18 @@ def price_periods(prices: DataFrame) -> DataFrame:
     return usable.groupBy("product_id").agg(F.collect_set(period).alias("price_periods"))
 
 
+def price_on(day: Column) -> Column:
+    """The one of a row's ``price_periods`` that counts on a day, or null: of those that hold it, the one that began last."""
+    return F.array_max(F.filter("price_periods", lambda p: _covers(day, p)))
+
+
 def join_prices(lines: DataFrame, prices: DataFrame) -> DataFrame:
     """Add the price and tax rate valid on each line's ``day``.
 
     Of overlapping periods the one that began last counts.  Lines on days
     without a price drop out.
     """
-    valid = F.filter("price_periods", lambda p: _covers(F.col("day"), p))
-    priced = lines.join(price_periods(prices), "product_id").withColumn("valid", F.array_max(valid))
+    priced = lines.join(price_periods(prices), "product_id").withColumn("valid", price_on(F.col("day")))
     priced = priced.where("valid IS NOT NULL")
     return priced.withColumns({"price": F.col("valid.price"), "tax_rate": F.col("valid.tax_rate")}).drop("valid", "price_periods")
 

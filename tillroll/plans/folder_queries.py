@@ -645,3 +645,29 @@ def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
     from tillroll.operators import lifetime_value
 
     return lifetime_value.customer_lifetime_value(_fact(spark, root))
+
+
+def price_response(spark: SparkSession, root: str) -> DataFrame:
+    """Average price and units of each product that changed its price, and how units respond to price."""
+    from tillroll.operators import price_response as response
+    from tillroll.plans import storage
+
+    daily = storage.stored(response.daily_units(tables.load_transactions(spark, root)), "daily-units")
+    return response.price_response(daily, tables.read_raw(spark, root, "product_prices"))
+
+
+def unusual_sales_days(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which a region sold far more or less than around the same weekdays."""
+    from tillroll.operators import unusual_days
+    from tillroll.plans import storage
+
+    daily = storage.stored(unusual_days.regional_daily_sales(_fact(spark, root)), "regional-days")
+    return unusual_days.unusual_sales_days(daily)
+
+
+def similar_products(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of products that share many of their customers."""
+    from tillroll.operators import similar_products as similar
+    from tillroll.plans import storage
+
+    return similar.similar_products(storage.stored(similar.purchases(tables.load_transactions(spark, root)), "purchases"))
