@@ -1,14 +1,14 @@
 """How the units sold of each product respond to its price.
 
-Prices change a few times a year, sales happen daily.  A product's days are not
-rows here: the trading days are one short list (at most one entry per calendar
-day), which each product holds against its own price periods.  Only days with
-sales are rows, and they meet their product in one join.
+Prices change a few times a year, sales happen daily.  A product's days are neither
+rows nor list entries here: between two changes its price stands still, and a calendar
+says how many trading days that lasted.  Only days with sales are rows, and they meet
+their product in one join.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import purchase_day
@@ -25,23 +25,55 @@ def daily_units(transactions: DataFrame) -> DataFrame:
     return items.groupBy(F.col("item.product_id").alias("product_id"), "day").agg(units)
 
 
+def _calendar(daily: DataFrame) -> DataFrame:
+    """One row: first_day, end (the day after the last one) and, for each day from one to the other, the trading days before it.
+
+    It is as long as the time between the first and the last sale, whatever the number of sales.
+    """
+    traded = daily.select("day", F.lit(1).alias("traded")).distinct()
+    ends = traded.agg(F.min("day").alias("first_day"), F.date_add(F.max("day"), 1).alias("end"))
+    all_days = ends.select("*", F.explode(F.sequence("first_day", "end")).alias("day")).join(traded, "day", "left")
+    before = F.coalesce(F.sum("traded").over(Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    return all_days.withColumn("before", before).groupBy("first_day", "end").agg(F.sort_array(F.collect_list("before")).alias("before"))
+
+
+def _days_by_price(prices: DataFrame, calendar: DataFrame) -> DataFrame:
+    """One row per product: its price_periods, and ``steps``, the prices it had with the trading days that each stood."""
+
+    def within(day: Column) -> Column:
+        return F.least(F.greatest(day, "first_day"), "end")
+
+    def trading_days_before(day: Column) -> Column:
+        return F.get("before", F.datediff(day, "first_day"))
+
+    def step(start: Column, i: Column) -> Column:
+        stop = F.coalesce(F.get("changes", i + 1), "end")
+        return F.struct(price_on(start)["price"].alias("price"), (trading_days_before(stop) - trading_days_before(start)).alias("days"))
+
+    changes = F.transform("price_periods", lambda p: F.array(within(p["valid_from"]), within(F.date_add(p["valid_to"], 1))))
+    dated = price_periods(prices).join(F.broadcast(calendar)).withColumn("changes", F.array_sort(F.array_distinct(F.flatten(changes))))
+    steps = F.filter(F.transform("changes", step), lambda s: s["price"].isNotNull() & (s["days"] > 0))
+    return dated.select("product_id", "price_periods", steps.alias("steps"))
+
+
 def price_response(daily: DataFrame, prices: DataFrame) -> DataFrame:
     """One row per product that had two prices or more: its average price and units, and its elasticity.
 
-    ``daily`` is :func:`daily_units` (read twice, so best stored); ``prices`` is
+    ``daily`` is :func:`daily_units` (read several times, so best stored); ``prices`` is
     read as landed.  Each trading day on which a product has a price is one point,
     also without a sale.  ``elasticity`` is the slope of the least-squares line of units
     on price, times average price over average units: -2 means that 1 % on the price
     takes 2 % off the units.  It is null for a product whose units add up to 0.
     """
-    trading_days = F.broadcast(daily.agg(F.collect_set("day").alias("trading_days")))
-    on_days = F.filter(F.transform("trading_days", lambda day: price_on(day)["price"]), lambda price: price.isNotNull())
-    priced = price_periods(prices).where(F.size("price_periods") > 1).join(trading_days).withColumn("on_days", on_days)
-    priced = priced.where("array_min(on_days) < array_max(on_days)").withColumn("days", F.size("on_days").cast("long"))
-    mean = F.aggregate("on_days", F.lit(0.0), lambda total, price: total + price) / F.col("days")
-    priced = priced.withColumn("avg_price", mean)
-    spread = F.aggregate("on_days", F.lit(0.0), lambda total, price: total + (price - F.col("avg_price")) * (price - F.col("avg_price")))
-    priced = priced.select("product_id", "price_periods", "days", "avg_price", spread.alias("spread"))
+
+    def total(of) -> Column:
+        return F.aggregate("steps", F.lit(0.0), lambda sofar, s: sofar + s["days"] * of(s["price"]))
+
+    priced = _days_by_price(prices, _calendar(daily)).where("array_min(steps.price) < array_max(steps.price)")
+    priced = priced.withColumn("days", total(lambda price: F.lit(1.0)))
+    priced = priced.withColumn("avg_price", total(lambda price: price) / F.col("days"))
+    spread = total(lambda price: (price - F.col("avg_price")) * (price - F.col("avg_price")))
+    priced = priced.select("product_id", "price_periods", F.col("days").cast("long").alias("days"), "avg_price", spread.alias("spread"))
 
     # Distances from the average price add up to 0, so days without a sale add nothing to the slope.
     sold = priced.join(daily.where("units != 0"), "product_id", "left").withColumn("price", price_on(F.col("day"))["price"])
