@@ -671,3 +671,24 @@ def similar_products(spark: SparkSession, root: str) -> DataFrame:
     from tillroll.plans import storage
 
     return similar.similar_products(storage.stored(similar.purchases(tables.load_transactions(spark, root)), "purchases"))
+
+
+def publish_report_changes(spark: SparkSession, root: str, cutoff: str = "2024-12-01 00:00:00 UTC") -> DataFrame:
+    """Publish what changed in each report since it was run on the baskets and returns landed before ``cutoff``."""
+    from dataclasses import replace
+
+    from tillroll.plans import incremental, job, report_changes, storage
+
+    names = [f.name for f in _declared(spark, root)["transactions"].fields]
+    landed = incremental.loaded_with_arrival(tables.read_raw(spark, root, "transactions"), names)
+    before = F.col("received_at") < F.lit(cutoff).cast("timestamp")
+    now = tables.load_sources(spark, root)
+    then = replace(
+        now,
+        transactions=incremental.baskets_with_year(landed.where(before)).drop("received_at"),
+        returns=_returns_with_arrival(spark, root).where(before).drop("received_at"),
+    )
+    previous, current, changes = (storage.scratch_path(spark, f"reports-{part}") for part in ("previous", "current", "changes"))
+    job.publish_reports(spark, then, previous)
+    job.publish_reports(spark, now, current)
+    return report_changes.publish_report_changes(spark, report_changes.report_schemas(now), previous, current, changes)
