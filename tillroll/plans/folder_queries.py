@@ -692,3 +692,17 @@ def publish_report_changes(spark: SparkSession, root: str, cutoff: str = "2024-1
     job.publish_reports(spark, then, previous)
     job.publish_reports(spark, now, current)
     return report_changes.publish_report_changes(spark, report_changes.report_schemas(now), previous, current, changes)
+
+
+def customer_identity_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of customer ids with nearly equal names and much the same purchase history."""
+    from tillroll.operators import customer_matches
+
+    return customer_matches.customer_identity_matches(tables.load_customers(spark, root))
+
+
+def tax_audit_sample(spark: SparkSession, root: str) -> DataFrame:
+    """Baskets to audit, drawn in proportion to their tax."""
+    from tillroll.operators import tax_audit
+
+    return tax_audit.tax_audit_sample(reports.tax_by_transaction(_fact(spark, root)))
