@@ -35,6 +35,19 @@ def test_stream_refunds_match_oracle(spark, sf001):
     assert_same_bag(q.stream_refunds_by_return_day(spark, sf001), sf001, sql)
 
 
+def test_refunds_do_not_depend_on_batches(spark, sf001, scratch_dir):
+    """Returns of one day and basket in several files, each a batch of its own."""
+    static = tables.load_sources(spark, sf001)
+    raw = tables.read_raw(spark, sf001, "return_products")
+    raw.repartition(4).write.parquet(f"{scratch_dir}/landed")
+    names = [f for f in raw.schema.fields if f.name in static.returns.columns]
+    stream = jobs.read_stream(spark, f"{scratch_dir}/landed", T.StructType(names), max_files_per_trigger=1)
+    jobs.stream_refunds_by_return_day(stream, static, f"{scratch_dir}/sums", f"{scratch_dir}/checkpoint")
+    assert spark.read.parquet(f"{scratch_dir}/sums").select("batch_id").distinct().count() == 4
+    sql = pricing.PRICED_LINES_SQL_CTE + jobs.STREAM_REFUNDS_BY_RETURN_DAY_SQL
+    assert_same_bag(jobs.refunds_from_partials(spark, f"{scratch_dir}/sums"), sf001, sql)
+
+
 def _watermark_brute_force(spark, root):
     raw = (
         tables.read_raw(spark, root, "transactions")

@@ -362,8 +362,8 @@ def stream_refunds_by_return_day(spark: SparkSession, root: str) -> DataFrame:
 
     work = storage.scratch_path(spark, "stream-refunds")
     stream, static = _stream_inputs(spark, root, "return_products")
-    jobs.stream_refunds_by_return_day(stream, static, f"{work}/report", f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/report")
+    jobs.stream_refunds_by_return_day(stream, static, f"{work}/partials", f"{work}/checkpoint")
+    return jobs.refunds_from_partials(spark, f"{work}/partials")
 
 
 def stream_daily_sales_watermark(spark: SparkSession, root: str) -> DataFrame:

@@ -13,6 +13,9 @@ replay.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import replace
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -124,50 +127,43 @@ def line_totals(static: RetailTables) -> DataFrame:
 def stream_refunds_by_return_day(
     returns: DataFrame, static: RetailTables, output: str, checkpoint: str
 ) -> None:
-    """Refunds owed per UTC landing day of returns, at the lines' billed amount."""
-    totals = line_totals(static).withColumnRenamed("product_id", "return_product_id")
-    matched = returns.join(totals, ["transaction_id", "return_product_id"], "left")
-    found = F.col("lines").isNotNull()
-    daily = matched.groupBy(utc_day("received_at").alias("day")).agg(
-        F.count("*").alias("returns"),
-        F.count(F.when(found, 1)).alias("matched_returns"),
-        F.sum(F.when(found, F.col("refund"))).alias("refund"),
-    )
-    # No refund to add up (no match, or only lines without an amount) is 0.
-    result = daily.select(
-        "day",
-        "returns",
-        "matched_returns",
-        F.coalesce(F.round("refund", 2), F.lit(0).cast(MONEY)).cast("double").alias("refund_amount"),
-    )
-    _rewrite_each_batch(result, output, checkpoint)
+    """Keep what :func:`refunds_from_partials` adds up current while returns stream in.
 
+    A batch of returns prices only the baskets that it names, however long the
+    history is, and writes its sums per UTC landing day to ``output/batch_id=N``.
+    """
 
-def _landed_sales(batch: DataFrame, static: RetailTables) -> DataFrame:
-    """Basket rows and kept sales per landing time and purchase day."""
-    baskets = batch.withColumn("year", purchase_year("date")).where("year IS NOT NULL")
-    tables = RetailTables(static.customers, static.products, static.promotions, baskets, static.returns)
-    fact = pricing.lines_before_returns(tables, "received_at").transform(pricing.join_returns, static.returns)
-    fact = fact.transform(pricing.line_return_adjustment).withColumn("day", purchase_day("date"))
-    kept = fact.groupBy("received_at", "day").agg(F.sum("total_price_after_discount_tax_return_check").alias("kept_sum"))
-    rows = baskets.withColumn("day", purchase_day("date")).groupBy("received_at", "day").agg(F.count("*").alias("landed_rows"))
-    return rows.join(kept, ["received_at", "day"], "left")
+    def daily_refunds(batch: DataFrame) -> DataFrame:
+        named = static.transactions.join(batch.select("transaction_id").distinct(), "transaction_id", "left_semi")
+        totals = line_totals(replace(static, transactions=named)).withColumnRenamed("product_id", "return_product_id")
+        matched = batch.join(totals, ["transaction_id", "return_product_id"], "left")
+        return matched.groupBy(utc_day("received_at").alias("day")).agg(
+            F.count("*").alias("returns"), F.count("lines").alias("matched_returns"), F.sum("refund").alias("refund")
+        )
 
+    _write_partials(returns, daily_refunds, output, checkpoint)
 
-def stream_daily_sales_watermark(baskets: DataFrame, static: RetailTables, output: str, checkpoint: str) -> None:
-    """Keep what :func:`daily_sales_from_partials` needs up to date while baskets stream in.
 
-    Whether a row is too late depends on its landing time and purchase day alone.  Each
-    batch therefore prices all its rows and writes sums per landing time and day to
-    ``output/batch_id=N``; which of them count is decided on reading, when files that
-    arrived out of order are there too.
+def refunds_from_partials(spark: SparkSession, output: str) -> DataFrame:
+    """Refunds owed per UTC landing day of returns, at the lines' billed amount.
+
+    No refund to add up (no match, or only lines without an amount) is 0.
     """
+    schema = "day date, returns bigint, matched_returns bigint, refund decimal(38,2), batch_id int"
+    refund = F.coalesce(F.round(F.sum("refund"), 2), F.lit(0).cast(MONEY)).cast("double")
+    return spark.read.schema(schema).parquet(output).groupBy("day").agg(
+        F.sum("returns").alias("returns"), F.sum("matched_returns").alias("matched_returns"), refund.alias("refund_amount")
+    )
+
+
+def _write_partials(stream: DataFrame, summed: Callable[[DataFrame], DataFrame], output: str, checkpoint: str) -> None:
+    """Write ``summed`` of each batch to a partition of its own, which a repeated batch replaces."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             (
-                _landed_sales(batch, static)
+                summed(batch)
                 .withColumn("batch_id", F.lit(batch_id))
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
@@ -178,7 +174,7 @@ def stream_daily_sales_watermark(baskets: DataFrame, static: RetailTables, outpu
             batch.unpersist()
 
     query = (
-        baskets.writeStream.option("checkpointLocation", checkpoint)
+        stream.writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(process)
         .trigger(availableNow=True)
         .start()
@@ -186,6 +182,28 @@ def stream_daily_sales_watermark(baskets: DataFrame, static: RetailTables, outpu
     _await(query)
 
 
+def _landed_sales(batch: DataFrame, static: RetailTables) -> DataFrame:
+    """Basket rows and kept sales per landing time and purchase day."""
+    baskets = batch.withColumn("year", purchase_year("date")).where("year IS NOT NULL")
+    tables = RetailTables(static.customers, static.products, static.promotions, baskets, static.returns)
+    fact = pricing.lines_before_returns(tables, "received_at").transform(pricing.join_returns, static.returns)
+    fact = fact.transform(pricing.line_return_adjustment).withColumn("day", purchase_day("date"))
+    kept = fact.groupBy("received_at", "day").agg(F.sum("total_price_after_discount_tax_return_check").alias("kept_sum"))
+    rows = baskets.withColumn("day", purchase_day("date")).groupBy("received_at", "day").agg(F.count("*").alias("landed_rows"))
+    return rows.join(kept, ["received_at", "day"], "left")
+
+
+def stream_daily_sales_watermark(baskets: DataFrame, static: RetailTables, output: str, checkpoint: str) -> None:
+    """Keep what :func:`daily_sales_from_partials` needs up to date while baskets stream in.
+
+    Whether a row is too late depends on its landing time and purchase day alone.  Each
+    batch therefore prices all its rows and writes sums per landing time and day to
+    ``output/batch_id=N``; which of them count is decided on reading, when files that
+    arrived out of order are there too.
+    """
+    _write_partials(baskets, lambda batch: _landed_sales(batch, static), output, checkpoint)
+
+
 def daily_sales_from_partials(spark: SparkSession, output: str, delay_days: int = 7) -> DataFrame:
     """Daily kept sales without baskets that landed too late: one row per day with a counted row.
 
