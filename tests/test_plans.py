@@ -108,6 +108,16 @@ def test_wide_columns_never_cross_a_shuffle(spark, sf001):
     assert "received_at" not in tx
 
 
+def test_lines_are_shuffled_once_when_no_table_is_small_enough_to_broadcast(spark, sf001):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        inputs = exchange_inputs(formatted(q.priced_line_items(spark, sf001)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert len([line for line in inputs if "quantity#" in line]) == 1
+
+
 def test_top_k_limit_runs_before_the_shuffle(spark, sf001):
     df = q.top_products_by_region(spark, sf001)
     plan = df._jdf.queryExecution().sparkPlan().toString()

@@ -110,16 +110,7 @@ def stream_regional_performance(
 
 def line_totals(static: RetailTables) -> DataFrame:
     """Billed amount per (basket, product) over lines priced without returns."""
-    lines = (
-        pricing.explode_line_items(static.transactions)
-        .transform(pricing.join_customers, static.customers)
-        .transform(pricing.join_products, static.products)
-        .transform(pricing.line_gross_amount)
-        .transform(pricing.join_promotions, static.promotions)
-        .transform(pricing.line_discount)
-        .transform(pricing.line_tax)
-    )
-    return lines.groupBy("transaction_id", "product_id").agg(
+    return pricing.lines_before_returns(static).groupBy("transaction_id", "product_id").agg(
         F.sum("total_price_after_discount_tax").alias("refund"), F.count("*").alias("lines")
     )
 
@@ -186,8 +177,7 @@ def _landed_sales(batch: DataFrame, static: RetailTables) -> DataFrame:
     """Basket rows and kept sales per landing time and purchase day."""
     baskets = batch.withColumn("year", purchase_year("date")).where("year IS NOT NULL")
     tables = RetailTables(static.customers, static.products, static.promotions, baskets, static.returns)
-    fact = pricing.lines_before_returns(tables, "received_at").transform(pricing.join_returns, static.returns)
-    fact = fact.transform(pricing.line_return_adjustment).withColumn("day", purchase_day("date"))
+    fact = pricing.lines_with_returns(tables, "received_at").withColumn("day", purchase_day("date"))
     kept = fact.groupBy("received_at", "day").agg(F.sum("total_price_after_discount_tax_return_check").alias("kept_sum"))
     rows = baskets.withColumn("day", purchase_day("date")).groupBy("received_at", "day").agg(F.count("*").alias("landed_rows"))
     return rows.join(kept, ["received_at", "day"], "left")
