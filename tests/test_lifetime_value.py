@@ -41,3 +41,14 @@ def test_customers_without_earlier_rows(spark):
     assert (row.recency_days, row.age_days, row.frequency, row.monetary, row.past_year_expected, row.past_year_actual) == (0, 30, 2, 5.0, None, 5.0)
     assert 0 <= row.expected_spend < 100
     assert lifetime_value.customer_lifetime_value(fact.limit(0)).count() == 0
+
+
+def test_an_account_that_outspends_all_others(spark):
+    """Forty steady customers and an account with a thousand times their spend all keep spending as before."""
+    months = [f"{year}-{month:02d}-15" for year in (2022, 2023, 2024) for month in range(1, 13)]
+    spend = {f"c{i}": 20.0 + i for i in range(40)} | {"guest": 1e9}
+    rows = [(f"{c}-{day}", c, day, amount) for c, amount in spend.items() for day in months]
+    fact = spark.createDataFrame(rows, "transaction_id string, customer_id string, date string, x double")
+    fact = fact.withColumn("total_price_after_discount_tax_return_check", F.col("x").cast("decimal(22,2)"))
+    for row in lifetime_value.customer_lifetime_value(fact).collect():
+        assert 0.5 < row.expected_spend / (12 * spend[row.customer_id]) < 2

@@ -2,7 +2,9 @@
 
 A customer is described by recency, age, number of baskets and spend as of a
 day.  The model is a Poisson regression with log link, fitted by maximum likelihood on
-customers as they were a year earlier and what they spent since.  Such a
+customers as they were a year earlier and what they spent since, as a multiple of
+their yearly spend until then.  That multiple is near one for every steady customer, so
+an account that outspends all others doesn't bend the curve.  Such a
 fit gives the total spend of its own customers exactly, so the sum over a steady
 clientele stays in proportion even where single forecasts are rough.
 
@@ -75,17 +77,20 @@ def expected_spend(baskets: DataFrame, history: DataFrame, learn_at: dt.date, na
     """
     known = _features(histories(baskets, learn_at)).join(_spent(baskets, learn_at), "customer_id", "left")
     known = known.withColumn("spent", F.greatest(F.coalesce("spent", F.lit(0.0)), F.lit(0.0)))
-    known = stored(known.select(*_FEATURES, "spent"), "histories")
+    so_far: Column = F.greatest(F.expm1("log_spend"), F.lit(1.0))
+    known = known.select(*_FEATURES, "spent", so_far.alias("so_far"), (F.col("spent") / so_far).alias("multiple"))
+    known = stored(known, "histories")
     customers, total = known.agg(F.count("*"), F.sum("spent")).first()
     rows = _features(history)
-    so_far: Column = F.expm1("log_spend")
     if customers <= len(_FEATURES) + 1 or not total:
-        return rows.withColumn(name, so_far).drop(*_FEATURES)
+        return rows.withColumn(name, F.expm1("log_spend")).drop(*_FEATURES)
     assembler = VectorAssembler(inputCols=_FEATURES, outputCol="features")
-    model = GeneralizedLinearRegression(family="poisson", link="log", labelCol="spent", regParam=1e-3, maxIter=50, predictionCol=name)
+    model = GeneralizedLinearRegression(
+        family="poisson", link="log", labelCol="multiple", weightCol="so_far", regParam=1e-3, maxIter=50, predictionCol=name
+    )
     found = model.fit(assembler.transform(known)).transform(assembler.transform(rows))
     # A forecast far outside what was learned is held to ten times the spend so far.
-    return found.withColumn(name, F.least(F.col(name), so_far * 10 + 1)).drop("features", *_FEATURES)
+    return found.withColumn(name, F.least(F.col(name), F.lit(10.0)) * so_far).drop("features", *_FEATURES)
 
 
 def customer_lifetime_value(fact: DataFrame, as_of: dt.date = dt.date(2024, 12, 31)) -> DataFrame:
