@@ -2,6 +2,7 @@
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from tillroll.operators import models
@@ -81,3 +82,25 @@ def test_forecast_back_test_beats_zero_and_last_week_forecasts(spark, sf01):
 def test_forecast_without_dated_baskets(spark):
     items = spark.createDataFrame([("p", 1, "no day"), ("q", 2, "2023-02-30")], "product_id string, quantity int, date string")
     assert models.weekly_demand_forecast(items).count() == 0
+
+
+@pytest.mark.parametrize("learn", [models.customer_segments_kmeans])
+def test_the_fact_is_computed_once(spark, learn):
+    # Pricing takes longer than learning, so no model may price the lines again for each of its passes.
+    rows = [
+        (f"t{i}", f"c{i % 7}", f"p{i % 5}", f"2024-{1 + i % 12:02d}-03", i % 3 == 0, 1.0 + i % 5, 1 + i % 2, 0.0, 0.1, "Gold", "North", (f"b{i % 3}",), i)
+        for i in range(120)
+    ]
+    columns = "transaction_id string, customer_id string, product_id string, date string, is_returned boolean, price double, quantity int, discount double"
+    columns += ", tax_rate double, membership_level string, geographic_region string, attribute struct<brand: string>, kept int"
+    lines = spark.createDataFrame(rows, columns)
+    lines = lines.withColumn("total_price_after_discount_tax_return_check", F.col("kept").cast("decimal(22,2)"))
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    assert learn(lines.mapInArrow(counted, lines.schema)).count() > 0
+    assert seen.value == len(rows)
