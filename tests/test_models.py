@@ -84,7 +84,7 @@ def test_forecast_without_dated_baskets(spark):
     assert models.weekly_demand_forecast(items).count() == 0
 
 
-@pytest.mark.parametrize("learn", [models.customer_segments_kmeans, models.product_recommendations])
+@pytest.mark.parametrize("learn", [models.customer_segments_kmeans, models.scored_returns, models.product_recommendations])
 def test_the_fact_is_computed_once(spark, learn):
     # Pricing takes longer than learning, so no model may price the lines again for each of its passes.
     rows = [
