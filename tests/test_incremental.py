@@ -150,3 +150,15 @@ def test_a_merge_rewrites_only_months_with_returned_lines(spark, odd, scratch_di
     replaced = before - set(store.read().inputFiles())
     assert replaced and all(f"month={line.month}" in path for path in replaced)
     assert store.read().where("is_returned").select("transaction_id", "product_id").distinct().count() == 1
+
+
+def test_a_merge_shuffles_only_returned_lines(spark, sf001, scratch_dir, monkeypatch):
+    dims, _, returns = _spend_inputs(spark, sf001)
+    store = incremental.FactStore(spark, f"{scratch_dir}/fact", files_per_month=1)
+    store.build(dims, returns.limit(0), "2020-01-01")
+    unreturned = []
+    monkeypatch.setattr(store, "_by_month", lambda lines: unreturned.append(lines.where("NOT is_returned").count()) or lines)
+    store.merge_returns(returns, "2020-01-01", "2030-01-01")
+    assert unreturned == [0]
+    full = q.priced_line_items(spark, sf001).where("is_returned").count()
+    assert store.read().where("is_returned").count() == full < store.read().count()
