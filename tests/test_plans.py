@@ -118,6 +118,17 @@ def test_lines_are_shuffled_once_when_no_table_is_small_enough_to_broadcast(spar
     assert len([line for line in inputs if "quantity#" in line]) == 1
 
 
+@pytest.mark.parametrize("name", ["regional_yoy_growth"])
+def test_reports_shuffle_the_lines_only_to_price_them(spark, sf001, name):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        inputs = exchange_inputs(formatted(getattr(q, name)(spark, sf001)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert len([line for line in inputs if "quantity#" in line or "total#" in line]) == 1
+
+
 def test_top_k_limit_runs_before_the_shuffle(spark, sf001):
     df = q.top_products_by_region(spark, sf001)
     plan = df._jdf.queryExecution().sparkPlan().toString()
