@@ -118,7 +118,7 @@ def test_lines_are_shuffled_once_when_no_table_is_small_enough_to_broadcast(spar
     assert len([line for line in inputs if "quantity#" in line]) == 1
 
 
-@pytest.mark.parametrize("name", ["regional_yoy_growth"])
+@pytest.mark.parametrize("name", ["regional_yoy_growth", "restate_closed_months"])
 def test_reports_shuffle_the_lines_only_to_price_them(spark, sf001, name):
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -8,12 +8,15 @@ what was known at the close, and what is known now.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_start, purchase_day
 from tillroll.functions.money import MONEY, as_double
 from tillroll.operators import pricing
+from tillroll.operators.few_matches import left_join_few
 from tillroll.operators.quality import utc_day
 from tillroll.sources.tables import RetailTables
 
@@ -30,11 +33,16 @@ def restate_closed_months(tables: RetailTables, close_days: int = 7) -> DataFram
     says whether the line still counted at the close; no second fact is built.
     """
     month = month_start(purchase_day("date"))
-    lines = pricing.lines_before_returns(tables, "received_at").select(
-        "transaction_id", "product_id", "received_at", month.alias("month"), F.col("total_price_after_discount_tax").alias("total")
+    # Returns are joined to whole baskets, before their items are taken apart and priced.
+    returned = tables.returns.where("return_product_id IS NOT NULL").groupBy("transaction_id", "return_product_id")
+    first_returns = returned.agg(F.min("received_at").alias("returned_at")).groupBy("transaction_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("return_product_id", "returned_at"))).alias("first_returns")
     )
-    first_return = tables.returns.groupBy("transaction_id", F.col("return_product_id").alias("product_id")).agg(
-        F.min("received_at").alias("returned_at")
+    baskets = left_join_few(tables.transactions, first_returns, ["transaction_id"])
+    lines = pricing.customer_lines(replace(tables, transactions=baskets), "received_at", "first_returns")
+    lines = lines.withColumn("returned_at", F.try_element_at("first_returns", F.col("product_id"))).drop("first_returns")
+    lines = pricing.price_lines(lines, tables).select(
+        "received_at", "returned_at", month.alias("month"), F.col("total_price_after_discount_tax").alias("total")
     )
     close = F.date_add(F.add_months("month", 1), close_days)
     late = utc_day("received_at") >= close
@@ -46,7 +54,6 @@ def restate_closed_months(tables: RetailTables, close_days: int = 7) -> DataFram
 
     months = (
         lines.where("month IS NOT NULL")
-        .join(first_return, ["transaction_id", "product_id"], "left")
         .groupBy("month")
         .agg(total(~late, kept_at_close).alias("closed"), total(late, kept).alias("late"), total(kept).alias("current"))
     )
