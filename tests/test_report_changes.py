@@ -1,11 +1,15 @@
 """Published changes turn the previous reports into the current ones."""
 
+from dataclasses import replace
+
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import as_bag
-from tillroll.plans import folder_queries, job, report_changes, storage
+from tillroll.operators import pricing
+from tillroll.plans import folder_queries, incremental, job, report_changes, storage
 from tillroll.sinks.json_sink import read_published
-from tillroll.sources.tables import load_sources
+from tillroll.sources.tables import load_sources, read_raw
 
 
 def test_changes_between_two_versions(spark):
@@ -45,3 +49,23 @@ def test_nothing_changes_without_new_rows(spark, sf001):
     counts = folder_queries.publish_report_changes(spark, sf001, cutoff="2999-01-01 00:00:00 UTC").collect()
     assert all((r.added, r.removed, r.changed) == (0, 0, 0) for r in counts)
     assert sum(r.unchanged for r in counts) > 0
+
+
+def test_both_facts_come_from_lines_priced_once(spark, sf001, monkeypatch):
+    """Each fact equals the one priced from its own baskets and returns alone."""
+    cutoff = F.col("received_at") < F.lit("2024-07-01 00:00:00 UTC").cast("timestamp")
+    names = {"transactions": ["transaction_id", "customer_id", "date", "items"], "return_products": ["transaction_id", "customer_id", "return_product_id"]}
+    landed = {name: incremental.loaded_with_arrival(read_raw(spark, sf001, name), columns) for name, columns in names.items()}
+    loaded = load_sources(spark, sf001)
+    arrived = replace(loaded, transactions=incremental.baskets_with_year(landed["transactions"]), returns=landed["return_products"])
+    then = replace(loaded, transactions=arrived.transactions.where(cutoff), returns=arrived.returns.where(cutoff))
+    expected = [job.report_fact(version) for version in (then, loaded)]
+    calls = []
+    priced = pricing.price_lines
+    monkeypatch.setattr(pricing, "price_lines", lambda *given: calls.append(given) or priced(*given))
+    found = report_changes.earlier_and_current_facts(arrived, cutoff)
+    assert len(calls) == 1
+    for fact, wanted in zip(found, expected):
+        assert fact.columns == wanted.columns
+        rows = fact.collect()
+        assert any(r.is_returned for r in rows) and as_bag(rows) == as_bag(wanted.collect())
